@@ -49,14 +49,16 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def scan_line_table(spark: SparkSession, path: str) -> DataFrame:
+def scan_line_table(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Read text files into the line-table shape ``(file_name, line_no, line)``.
 
     Each file becomes one row first, so ``line_no`` is the exact position of
     the line in its file (1-based) and a CR before an LF stays in the line.
-    A final LF ends the last line rather than starting an empty one.
+    A final LF ends the last line rather than starting an empty one.  A file
+    must fit in one row (2 GiB); larger files need a splittable line source.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
     return text_to_lines(files, "file_name")
 

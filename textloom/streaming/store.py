@@ -1,0 +1,83 @@
+"""Exactly-once storage for micro-batch outputs.
+
+A streaming query may run the same micro-batch more than once: after a
+crash, Spark replays every batch its checkpoint has not marked done.  The
+store makes replays harmless.  Each batch writes its datasets into a folder
+unique to the attempt (``<name>/batch=<id>/attempt=<uuid>``) and then writes
+one small commit record into ``_commits/batch=<id>``.  Readers take only
+committed attempts, and a batch that already has a commit record is not
+written again.  Several datasets written in one call commit together.
+
+The store is append-only, so it never deletes anything: the leftovers of a
+failed attempt are simply never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from textloom.sinks import path_exists
+
+COMMITS = "_commits"
+
+
+class BatchStore:
+    """Append-only datasets written and committed once per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commit_path(self, batch_id: int) -> str:
+        return f"{self.root}/{COMMITS}/batch={batch_id}"
+
+    def is_committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self._commit_path(batch_id)}/_SUCCESS")
+
+    def write_batch(self, batch_id: int, frames: dict[str, DataFrame]) -> bool:
+        """Write ``frames`` for ``batch_id`` unless it is already committed.
+
+        Returns False when the batch had been committed before.
+        """
+        if self.is_committed(batch_id):
+            return False
+        attempt = uuid.uuid4().hex
+        for name, df in frames.items():
+            df.write.parquet(f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
+        marker = self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"),
+                                            F.lit(attempt).alias("attempt"))
+        marker.coalesce(1).write.parquet(self._commit_path(batch_id))
+        return True
+
+    def committed(self) -> list[tuple[int, str]]:
+        """(batch id, attempt) of every committed batch, one small row each."""
+        if not path_exists(self.spark, f"{self.root}/{COMMITS}"):
+            return []
+        rows = self.spark.read.parquet(f"{self.root}/{COMMITS}").select("batch_id", "attempt").collect()
+        return sorted((int(r.batch_id), r.attempt) for r in rows)
+
+    def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """Committed rows of dataset ``name`` with a ``batch_id`` column;
+        only batches below ``before`` when given."""
+        paths = [(b, f"{self.root}/{name}/batch={b}/attempt={a}") for b, a in self.committed()
+                 if before is None or b < before]
+        paths = [(b, p) for b, p in paths if path_exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
+        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*[p for _, p in paths])
+        return df.drop("attempt").withColumn("batch_id", F.col("batch").cast("long")).drop("batch")
+
+
+def latest_by_key(changes: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
+    """The most recent version of each key in a changelog of updated rows.
+
+    ``max_by`` over a struct of the value columns combines map-side, so a
+    key changed in every batch still never gathers its versions in one task.
+    """
+    values = [c for c in changes.columns if c not in keys and c != order]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
