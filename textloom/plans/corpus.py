@@ -137,14 +137,17 @@ def word_first_seen(lines: DataFrame) -> DataFrame:
 
 
 def corpus_tokens(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, position, token)``: every token with its place."""
-    pieces = whitespace_split("line")
-    exploded = lines.select("file_name", "line_no", F.posexplode(pieces).alias("pos", "token"),
-                            (F.get(pieces, 0) == "").alias("_lead"))
+    """``(file_name, line_no, position, token)``: every token with its place.
+
+    The split and the leading-separator flag are computed once per line,
+    below the generator, so a token row never carries its line along.
+    """
+    split = lines.select("file_name", "line_no", whitespace_split("line").alias("_pieces"))
+    flagged = split.select("file_name", "line_no", "_pieces",
+                           F.when(F.get("_pieces", 0) == "", 0).otherwise(1).alias("_shift"))
+    exploded = flagged.select("file_name", "line_no", "_shift", F.posexplode("_pieces").alias("pos", "token"))
     return (exploded.where(F.col("token") != "")
-            .select("file_name", "line_no",
-                    (F.col("pos") + F.when(F.col("_lead"), 0).otherwise(1)).cast("int").alias("position"),
-                    "token"))
+            .select("file_name", "line_no", (F.col("pos") + F.col("_shift")).cast("int").alias("position"), "token"))
 
 
 def upper_lines(lines: DataFrame) -> DataFrame:

@@ -28,11 +28,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``(file_name, line_no)``, keeping only ``columns``.
 
-    Columns are pruned before the de-duplication so the shuffle carries only
-    what the job reads; the aggregation combines copies map-side first.
+    Copies of a line agree in every column, so a plain ``distinct`` over
+    the kept columns removes them.  It plans as a hash aggregate (no sort),
+    and columns are pruned first so the shuffle carries only what the job
+    reads.
     """
     keep = list(dict.fromkeys(LINE_KEY + (columns if columns is not None else ["line"])))
-    return lines.select(*keep).dropDuplicates(LINE_KEY)
+    return lines.select(*keep).distinct()
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
