@@ -23,7 +23,7 @@ from textloom.functions.text import (NON_LETTER_RUN, anagram_key, strip_cr, uppe
                                      whitespace_tokens)
 from textloom.operators.aggregates import expand_counted, group_to_bag
 from textloom.operators.offsets import with_byte_offsets
-from textloom.sources.lines import read_lines
+from textloom.sources.lines import read_lines, read_table
 
 TABLE = "corpus_lines"
 
@@ -155,10 +155,13 @@ def upper_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", upper_text("line").alias("upper"))
 
 
-def line_byte_offsets(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, offset, bytes)`` for every line."""
-    return with_byte_offsets(lines.select("file_name", "line_no", "line")).select(
-        "file_name", "line_no", "offset", "bytes")
+def line_byte_offsets(lines: DataFrame, drop_copies: bool = False) -> DataFrame:
+    """``(file_name, line_no, offset, bytes)`` for every line.
+
+    With ``drop_copies`` the input may hold repeated deliveries of a line.
+    """
+    located = with_byte_offsets(lines.select("file_name", "line_no", "line"), drop_copies=drop_copies)
+    return located.select("file_name", "line_no", "offset", "bytes")
 
 
 # ---------------------------------------------------------------- anagrams
@@ -281,7 +284,7 @@ def upper_text_query(spark, tables_dir):
 
 
 def line_byte_offsets_query(spark, tables_dir):
-    return line_byte_offsets(_lines(spark, tables_dir))
+    return line_byte_offsets(read_table(spark, tables_dir, TABLE), drop_copies=True)
 
 
 def anagram_sets_query(spark, tables_dir):

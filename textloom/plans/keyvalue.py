@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from textloom.functions.records import split_key_value
 from textloom.operators.aggregates import count_by_key, distinct_set_by_key
 from textloom.operators.offsets import with_byte_offsets
-from textloom.sources.lines import read_lines
+from textloom.sources.lines import read_lines, read_table
 
 TABLE = "kv_lines"
 
@@ -30,15 +30,18 @@ def key_values(lines: DataFrame, sep: str = ";") -> DataFrame:
     return split.withColumn("key", F.col("_kv")[0]).withColumn("value", F.col("_kv")[1]).drop("_kv")
 
 
-def key_value_table(lines: DataFrame, sep: str = ";") -> DataFrame:
-    """``(file_name, offset, key, value)``: records keyed by byte offset."""
-    located = with_byte_offsets(lines.select("file_name", "line_no", "line"))
+def key_value_table(lines: DataFrame, sep: str = ";", drop_copies: bool = False) -> DataFrame:
+    """``(file_name, offset, key, value)``: records keyed by byte offset.
+
+    With ``drop_copies`` the input may hold repeated deliveries of a line.
+    """
+    located = with_byte_offsets(lines.select("file_name", "line_no", "line"), drop_copies=drop_copies)
     return key_values(located, sep).select("file_name", "offset", "key", "value")
 
 
-def describe_key_values(lines: DataFrame, sep: str = ";") -> DataFrame:
+def describe_key_values(lines: DataFrame, sep: str = ";", drop_copies: bool = False) -> DataFrame:
     """``(file_name, offset, text)`` with text 'key:K and value: V'."""
-    return key_value_table(lines, sep).select(
+    return key_value_table(lines, sep, drop_copies).select(
         "file_name", "offset", F.format_string("key:%s and value: %s", "key", "value").alias("text"))
 
 
@@ -57,11 +60,11 @@ def _lines(spark, tables_dir):
 
 
 def describe_key_values_query(spark, tables_dir):
-    return describe_key_values(_lines(spark, tables_dir))
+    return describe_key_values(read_table(spark, tables_dir, TABLE), drop_copies=True)
 
 
 def key_value_table_query(spark, tables_dir):
-    return key_value_table(_lines(spark, tables_dir))
+    return key_value_table(read_table(spark, tables_dir, TABLE), drop_copies=True)
 
 
 def kv_key_counts_query(spark, tables_dir):
