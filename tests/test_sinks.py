@@ -72,3 +72,22 @@ def test_export_round_trip(spark, scratch):
     assert open(os.path.join(out, "b.txt"), "rb").read() == b"x\r\ny\r\n"
     back = sorted((r.file_name, r.line_no, r.line) for r in read_exported(spark, out).collect())
     assert back == sorted((f, i + 1, line) for f, ls in files.items() for i, line in enumerate(ls))
+
+
+def test_text_sources_gzip_two_files_and_offsets(spark, scratch):
+    import gzip
+    from textloom.sources.lines import scan_line_table, scan_lines, scan_lines_with_offset
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "a.txt.gz"), "wt", encoding="utf-8", newline="") as fh:
+        fh.write("é;1\r\nk;v\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("x\n\ny")
+    with open(os.path.join(folder, "empty.txt"), "w", encoding="utf-8") as fh:
+        fh.write("")
+    table = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in scan_line_table(spark, folder).collect())
+    assert table == [("a.txt.gz", 1, "é;1\r"), ("a.txt.gz", 2, "k;v"), ("b.txt", 1, "x"), ("b.txt", 2, ""),
+                     ("b.txt", 3, "y")]
+    offsets = sorted((os.path.basename(r.file_name), r.offset) for r in scan_lines_with_offset(spark, folder).collect())
+    assert offsets == [("a.txt.gz", 0), ("a.txt.gz", 6), ("b.txt", 0), ("b.txt", 2), ("b.txt", 3)]
+    assert sorted(r.line for r in scan_lines(spark, folder).collect()) == ["", "k;v", "x", "y", "é;1"]

@@ -54,3 +54,25 @@ def test_split_fields_java_rules(spark):
 def test_format_set(spark):
     df = spark.createDataFrame([(["a", "b"],)], "m array<string>")
     assert df.select(format_set("m")).first()[0] == "{a, b}"
+
+
+def test_tuple_notation(spark):
+    from textloom.functions.text import tuple_lines
+    df = spark.createDataFrame([("cehin", [("cehin", "chien"), ("cehin", "niche")])],
+                               "group string, rows array<struct<key:string,word:string>>")
+    assert df.select(tuple_lines(df)).first()[0] == "cehin\t{(cehin,chien),(cehin,niche)}"
+
+
+def test_parse_int_column_modes(spark):
+    import pytest
+    from textloom.functions.records import parse_int_column
+    df = spark.createDataFrame([("+8",), ("12.0",)], "h string")
+    assert [r.h for r in parse_int_column(df, "h", "drop").collect()] == [8]
+    with pytest.raises(Exception, match="invalid integer"):
+        parse_int_column(df, "h").collect()
+
+
+def test_count_bag_counts_first(spark):
+    from textloom.operators.aggregates import count_bag
+    df = spark.createDataFrame([("a", "x"), (None, "x"), ("b", "y")], "w string, g string")
+    assert sorted(tuple(r) for r in count_bag(df, "g").collect()) == [(1, "x"), (1, "y")]

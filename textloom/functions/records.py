@@ -56,3 +56,17 @@ def parse_int32_or_fail(text, context) -> Column:
 def split_key_value(line, sep: str = ";") -> Column:
     """[key, value] split at the first separator, or a one-element array."""
     return F.split(strip_cr(line), sep, 2)
+
+
+def parse_int_column(df, column: str, on_error: str = "fail", context=None):
+    """Replace ``column`` by its 32-bit integer value.
+
+    ``on_error="fail"`` makes the query fail on the first invalid text (the
+    error names ``context`` when given); ``"drop"`` removes those rows.
+    """
+    if on_error == "drop":
+        return df.where(is_int32(column)).withColumn(column, F.col(column).try_cast("int"))
+    if on_error != "fail":
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    where = context if context is not None else F.lit(column)
+    return df.withColumn(column, parse_int32_or_fail(column, where))

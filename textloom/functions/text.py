@@ -90,3 +90,23 @@ def format_pair_bag(rows, first: str, second: str) -> Column:
 def join_fields(*cols) -> Column:
     """Join the arguments' string forms with ','; nulls are skipped."""
     return F.concat_ws(",", *[_col(c).cast("string") for c in cols])
+
+
+def tuple_text(col, data_type) -> Column:
+    """Render a value in tuple notation: structs as '(a,b)', arrays as
+    '{(a,b),(c,d)}', atoms as their string form, with no escaping."""
+    from pyspark.sql.types import ArrayType, StructType
+
+    c = _col(col)
+    if isinstance(data_type, StructType):
+        parts = [tuple_text(c[f.name], f.dataType) for f in data_type.fields]
+        return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+    if isinstance(data_type, ArrayType):
+        inner = F.transform(c, lambda e: tuple_text(e, data_type.elementType))
+        return F.concat(F.lit("{"), F.array_join(inner, ","), F.lit("}"))
+    return c.cast("string")
+
+
+def tuple_lines(df) -> Column:
+    """One text line per row: every column in tuple notation, tab-separated."""
+    return F.concat_ws("\t", *[tuple_text(f.name, f.dataType) for f in df.schema.fields])

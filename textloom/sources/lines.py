@@ -77,3 +77,15 @@ def text_to_lines(docs: DataFrame, id_col: str, text_col: str = "text") -> DataF
     return (docs.where(F.col(text_col).isNotNull())
             .select(id_col, F.posexplode(kept).alias("pos", "line"))
             .select(id_col, (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+
+
+def scan_lines_with_offset(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """Text files as ``(file_name, offset, line)``: the byte offset of each line in its file.
+
+    Offsets count every byte before the line, CRs and LFs included, and
+    restart at 0 in each file.
+    """
+    from textloom.operators.offsets import with_byte_offsets
+
+    located = with_byte_offsets(scan_line_table(spark, path, recursive))
+    return located.select("file_name", "offset", "line")
