@@ -53,3 +53,10 @@ def test_rejects(spark):
     lines = line_table(spark, {"r": RECORDS + ["owner;123;", "permit;77", ""]})
     rej = {r.line: r.n_fields for r in registry.tagged_rejects(lines).collect()}
     assert rej == {"owner;123;": 2, "permit;77": 2, "": 0}
+
+
+def test_tag_pair_fanout_sums_to_join_size(spark):
+    lines = line_table(spark, {"r": RECORDS})
+    fan = {(r.left_tag, r.right_tag): (r.keys, r.output_rows) for r in registry.tag_pair_fanout(lines).collect()}
+    assert fan == {("A", "B"): (2, 4), ("A", "C"): (1, 2), ("B", "C"): (1, 1)}
+    assert sum(v[1] for v in fan.values()) == registry.join_tagged_records(lines).count()

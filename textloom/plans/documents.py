@@ -51,6 +51,12 @@ def documents_anagram_sets(docs: DataFrame) -> DataFrame:
     return corpus.anagram_sets(_texts(docs))
 
 
+def documents_anagram_bags(docs: DataFrame) -> DataFrame:
+    """``(group, rows)``: every normalized word occurrence of the texts, as
+    ``(key, word)`` sorted by word, per anagram key."""
+    return corpus.anagram_bags(_texts(docs))
+
+
 def documents_describe_lines(docs: DataFrame, sep: str = " ") -> DataFrame:
     """``(doc_id, offset, text)`` for each line of each text that holds ``sep``.
 
@@ -83,6 +89,10 @@ def documents_anagram_sets_query(spark, tables_dir):
     return documents_anagram_sets(_docs(spark, tables_dir))
 
 
+def documents_anagram_bags_query(spark, tables_dir):
+    return documents_anagram_bags(_docs(spark, tables_dir))
+
+
 def documents_describe_lines_query(spark, tables_dir):
     return documents_describe_lines(_docs(spark, tables_dir))
 
@@ -105,6 +115,12 @@ SELECT array_to_string(list_sort(regexp_extract_all(word, '(?s).')), '') AS key,
 FROM t GROUP BY 1
 """
 
+DOCUMENTS_ANAGRAM_BAGS_SQL = """
+WITH t AS (SELECT unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM documents),
+k AS (SELECT array_to_string(list_sort(regexp_extract_all(word, '(?s).')), '') AS key, word FROM t)
+SELECT key AS "group", list({'key': key, 'word': word} ORDER BY word) AS "rows" FROM k GROUP BY key
+"""
+
 DOCUMENTS_DESCRIBE_LINES_SQL = """
 WITH p AS (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text IS NOT NULL),
 q AS (SELECT doc_id, CASE WHEN parts[len(parts)] = '' THEN parts[1:len(parts) - 1] ELSE parts END AS ls FROM p),

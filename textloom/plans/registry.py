@@ -101,6 +101,20 @@ def tagged_unmatched_keys(lines: DataFrame, sep: str = ";") -> DataFrame:
     return per_key.where(F.col("_tags") == 1).select("key", "tag", "records")
 
 
+def tag_pair_fanout(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """``(left_tag, right_tag, keys, output_rows)``: for each pair of tags, the
+    keys holding both and the rows the pairwise join emits for them.
+
+    Computed from per-``(key, tag)`` counts only, so the join itself is
+    never run; a key pairs its few tags with each other.
+    """
+    counts = _tag_counts(parse_tagged_records(lines, sep))
+    a, b = counts.alias("a"), counts.alias("b")
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.tag") < F.col("b.tag")))
+    return pairs.groupBy(F.col("a.tag").alias("left_tag"), F.col("b.tag").alias("right_tag")).agg(
+        F.count(F.lit(1)).alias("keys"), F.sum(F.col("a.n") * F.col("b.n")).cast("long").alias("output_rows"))
+
+
 def tag_profile(lines: DataFrame, sep: str = ";") -> DataFrame:
     """``(tag, records, keys)`` per tag."""
     counts = _tag_counts(parse_tagged_records(lines, sep))
@@ -143,6 +157,10 @@ def tagged_unmatched_keys_query(spark, tables_dir):
     return tagged_unmatched_keys(_lines(spark, tables_dir))
 
 
+def tag_pair_fanout_query(spark, tables_dir):
+    return tag_pair_fanout(_lines(spark, tables_dir))
+
+
 def tag_profile_query(spark, tables_dir):
     return tag_profile(_lines(spark, tables_dir))
 
@@ -189,6 +207,12 @@ WITH {_RECORDS}
 SELECT key, min(tag) AS tag, count(*) AS records FROM r GROUP BY key HAVING count(DISTINCT tag) = 1
 """
 
+TAG_PAIR_FANOUT_SQL = f"""
+WITH {_RECORDS}, c AS (SELECT key, tag, count(*) AS n FROM r GROUP BY key, tag)
+SELECT a.tag AS left_tag, b.tag AS right_tag, count(*) AS keys, CAST(sum(a.n * b.n) AS BIGINT) AS output_rows
+FROM c a JOIN c b ON a.key = b.key AND a.tag < b.tag GROUP BY a.tag, b.tag
+"""
+
 TAG_PROFILE_SQL = f"""
 WITH {_RECORDS}
 SELECT tag, count(*) AS records, count(DISTINCT key) AS keys FROM r GROUP BY tag
