@@ -84,8 +84,27 @@ def running_daily_word_counts(stream: DataFrame) -> DataFrame:
             .groupBy("day", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def _start(writer, spark: SparkSession, available_now: bool, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its number of state partitions.
+
+    A streaming query fixes its shuffle partitions when it first starts and
+    keeps them in its checkpoint, so the session setting is changed only
+    while the query starts and restored afterwards.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_changelog(updates: DataFrame, store_root: str, checkpoint: str, available_now: bool = True,
-                    query_name: str | None = None) -> StreamingQuery:
+                    query_name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Run an update-mode aggregation into an exactly-once changelog store."""
     store = BatchStore(updates.sparkSession, store_root)
 
@@ -96,8 +115,7 @@ def start_changelog(updates: DataFrame, store_root: str, checkpoint: str, availa
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(writer, updates.sparkSession, available_now, state_partitions)
 
 
 def read_current(spark: SparkSession, store_root: str, schema: StructType, keys: list[str]) -> DataFrame:
@@ -127,7 +145,7 @@ def _new_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def start_tagged_join(stream: DataFrame, store_root: str, checkpoint: str, sep: str = ";",
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Pairwise tagged join over a line stream; each pair is appended once.
 
     A micro-batch joins its new records with each other and with every
@@ -147,8 +165,7 @@ def start_tagged_join(stream: DataFrame, store_root: str, checkpoint: str, sep:
         store.write_batch(batch_id, {"records": new, "pairs": format_pairs(pairs)})
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(writer, spark, available_now, state_partitions)
 
 
 def read_tagged_join(spark: SparkSession, store_root: str) -> DataFrame:
@@ -157,7 +174,7 @@ def read_tagged_join(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def start_key_value_descriptions(stream: DataFrame, store_root: str, checkpoint: str, sep: str = ";",
-                                 available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Reformat key/value lines with their byte offsets as lines arrive.
 
     An offset depends on every earlier line of the file, and blocks of a
@@ -181,8 +198,7 @@ def start_key_value_descriptions(stream: DataFrame, store_root: str, checkpoint:
         store.write_batch(batch_id, {"lines": new, "changes": described})
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(writer, spark, available_now, state_partitions)
 
 
 def read_key_value_descriptions(spark: SparkSession, store_root: str) -> DataFrame:
