@@ -54,6 +54,7 @@ def test_records_and_rejects_partition_lines(spark):
 
 
 def test_species_variants(spark):
+    # Made-up records spelling one species three ways (case, spaces, byte-order mark).
     lines = line_table(spark, {"t": ["1;a;Quercus robur", "2;a;quercus  robur ", "3;a;﻿Quercus robur",
                                      "4;a;Tilia cordata"]})
     rows = census.species_name_variants(lines).collect()

@@ -8,6 +8,7 @@ from textloom.streaming.incremental import stored_word_counts, update_word_count
 from textloom.streaming.store import BatchStore
 
 
+# Deliveries below are made-up lines; a later delivery repeats earlier lines on purpose.
 def deliver(spark, inbox, i, files):
     line_table(spark, files).write.parquet(os.path.join(inbox, f"d{i:03d}"))
 
