@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from conftest import line_table
@@ -75,6 +76,23 @@ def test_offsets_across_blocks_and_gaps(spark):
     assert got == want
 
 
+def test_line_index_against_plain_python(spark):
+    # Made-up lines with a vertical tab, a no-break space, CRLF, accents, a
+    # blank line and a repeated delivery of line 2.
+    text = ["Le chien,\x0bla niche", "L'été 42", "", "  a\u00a0b  c\r", "\t\f"]
+    df = line_table(spark, {"f": text}).unionByName(line_table(spark, {"f": text[:2]}).where("line_no = 2"))
+    got = {r.line_no: (r.offset, r.bytes, r.tokens, r.words)
+           for r in corpus.corpus_line_index(df, drop_copies=True).collect()}
+    want, pos = {}, 0
+    for i, line in enumerate(text, 1):
+        size = len(line.encode("utf-8"))
+        toks = [t for t in re.split("[ \t\n\r\f]+", line) if t]
+        wrds = [w for w in re.split("[^a-z]+", line.lower()) if w]
+        want[i] = (pos, size, len(toks), len(wrds))
+        pos += size + 1
+    assert got == want
+
+
 def test_file_stats_and_totals(spark):
     stats = {r.file_name: r for r in corpus.file_text_stats(lines(spark)).collect()}
     assert (stats["book.txt"].lines, stats["book.txt"].blank_lines, stats["book.txt"].tokens) == (4, 1, 9)

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textloom.functions.text import (NON_LETTER_RUN, anagram_key, strip_cr, upper_text, whitespace_split,
-                                     whitespace_tokens)
+from textloom.functions.text import (NON_LETTER_RUN, anagram_key, normalized_words, strip_cr, upper_text,
+                                     whitespace_split, whitespace_tokens)
 from textloom.operators.aggregates import expand_counted, group_to_bag
 from textloom.operators.offsets import with_byte_offsets
 from textloom.sources.lines import read_lines, read_table
@@ -164,6 +164,21 @@ def line_byte_offsets(lines: DataFrame, drop_copies: bool = False) -> DataFrame:
     return located.select("file_name", "line_no", "offset", "bytes")
 
 
+def corpus_line_index(lines: DataFrame, drop_copies: bool = False) -> DataFrame:
+    """``(file_name, line_no, offset, bytes, tokens, words)`` for every line.
+
+    The per-line facts most reports start from, in one table: where the line
+    sits in its file, its size, and how many whitespace tokens and normalized
+    words it holds.  Counts are array sizes computed where the line sits, so
+    the only shuffle is the one that places lines in their blocks for the
+    offsets (and removes repeated deliveries when ``drop_copies`` is set).
+    """
+    located = with_byte_offsets(lines.select("file_name", "line_no", "line"), drop_copies=drop_copies)
+    return located.select("file_name", "line_no", "offset", "bytes",
+                          F.size(whitespace_tokens("line")).cast("long").alias("tokens"),
+                          F.size(normalized_words("line")).cast("long").alias("words"))
+
+
 # ---------------------------------------------------------------- anagrams
 
 
@@ -287,6 +302,10 @@ def line_byte_offsets_query(spark, tables_dir):
     return line_byte_offsets(read_table(spark, tables_dir, TABLE), drop_copies=True)
 
 
+def corpus_line_index_query(spark, tables_dir):
+    return corpus_line_index(read_table(spark, tables_dir, TABLE), drop_copies=True)
+
+
 def anagram_sets_query(spark, tables_dir):
     return anagram_sets(_lines(spark, tables_dir))
 
@@ -409,6 +428,17 @@ SELECT file_name, line_no,
 FROM lines
 """
 
+CORPUS_LINE_INDEX_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT file_name, line_no,
+       CAST(coalesce(sum(strlen(line) + 1) OVER (PARTITION BY file_name ORDER BY line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS offset,
+       CAST(strlen(line) AS BIGINT) AS bytes,
+       CAST(len(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS BIGINT) AS tokens,
+       CAST(len(regexp_extract_all(lower(line), '[a-z]+')) AS BIGINT) AS words
+FROM lines
+"""
+
 ANAGRAM_SETS_SQL = f"""
 WITH {_DISTINCT_LINES}, {_TOKENS}, d AS (SELECT DISTINCT word FROM toks)
 SELECT {_KEY} AS key, list_sort(list(word)) AS members FROM d GROUP BY 1
