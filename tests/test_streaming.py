@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import line_table
@@ -37,7 +38,10 @@ def test_word_count_stream_resumes_and_ignores_redelivery(spark, scratch):
     assert got == {"x": 2, "y": 2, "z": 1}
 
 
-def test_tagged_join_stream_emits_each_pair_once(spark, scratch):
+# Either the stored rows are narrowed by a listed filter, or (limit 0) by a semi-join.
+@pytest.mark.parametrize("listed", [10000, 0])
+def test_tagged_join_stream_emits_each_pair_once(spark, scratch, monkeypatch, listed):
+    monkeypatch.setattr(jobs, "MAX_LISTED_VALUES", listed)
     inbox, ckpt, out = (os.path.join(scratch, d) for d in ("inbox", "ckpt", "out"))
     deliver(spark, inbox, 0, {"r": ["A;1;a", "B;1;b"]})
     deliver(spark, inbox, 1, {"r": ["A;1;a", "B;1;b", "C;1;c"]})
@@ -53,7 +57,9 @@ def test_tagged_join_stream_emits_each_pair_once(spark, scratch):
                           ("1", "A: a2", "B: b"), ("1", "A: a2", "C: c")])
 
 
-def test_key_value_stream_updates_offsets_of_late_lines(spark, scratch):
+@pytest.mark.parametrize("listed", [10000, 0])
+def test_key_value_stream_updates_offsets_of_late_lines(spark, scratch, monkeypatch, listed):
+    monkeypatch.setattr(jobs, "MAX_LISTED_VALUES", listed)
     inbox, ckpt, out = (os.path.join(scratch, d) for d in ("inbox", "ckpt", "out"))
     rows = [("f", 2, "b;2", None)]
     spark.createDataFrame(rows, jobs.LINE_SCHEMA).write.parquet(os.path.join(inbox, "d0"))

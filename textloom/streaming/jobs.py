@@ -144,13 +144,34 @@ def _new_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return batch.dropDuplicates(LINE_KEY).join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
 
 
+# Most values a micro-batch may list in a pushed-down filter on the stored
+# rows; beyond it the stored rows are narrowed with a semi-join instead.
+MAX_LISTED_VALUES = 10000
+
+
+def _matching(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Stored rows whose ``column`` value occurs in the batch.
+
+    A micro-batch usually touches few files and keys, so their values are
+    listed (at most ``MAX_LISTED_VALUES``, checked) into a filter that
+    reaches the Parquet scan and nothing of the store is shuffled; a larger
+    set of values narrows the store with a semi-join.
+    """
+    values = batch.select(column).where(F.col(column).isNotNull()).distinct()
+    listed = [r[0] for r in values.limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(listed) <= MAX_LISTED_VALUES:
+        return stored.where(F.col(column).isin(listed))
+    return stored.join(values, column, "left_semi")
+
+
 def start_tagged_join(stream: DataFrame, store_root: str, checkpoint: str, sep: str = ";",
                       available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Pairwise tagged join over a line stream; each pair is appended once.
 
-    A micro-batch joins its new records with each other and with every
-    record stored by earlier batches; it then stores its new records and its
-    pairs under one commit.  Re-delivered lines are ignored.
+    A micro-batch joins its new records with each other and with the
+    records of the same keys stored by earlier batches; it then stores its
+    new records and its pairs under one commit.  Re-delivered lines are
+    ignored: they are checked against stored lines of the same files only.
     """
     spark = stream.sparkSession
     store = BatchStore(spark, store_root)
@@ -159,9 +180,11 @@ def start_tagged_join(stream: DataFrame, store_root: str, checkpoint: str, sep:
         if store.is_committed(batch_id):
             return
         old = store.read("records", RECORD_SCHEMA, before=batch_id).drop("batch_id")
-        new_lines = _new_rows(batch.select("file_name", "line_no", "line"), old)
+        lines = batch.select("file_name", "line_no", "line")
+        new_lines = _new_rows(lines, _matching(old, lines, "file_name"))
         new = parse_tagged_records(new_lines, sep)
-        pairs = tagged_pairs(new, LINE_KEY).unionByName(tagged_pairs_between(new, old, LINE_KEY))
+        partners = _matching(old, new, "key")
+        pairs = tagged_pairs(new, LINE_KEY).unionByName(tagged_pairs_between(new, partners, LINE_KEY))
         store.write_batch(batch_id, {"records": new, "pairs": format_pairs(pairs)})
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -189,9 +212,10 @@ def start_key_value_descriptions(stream: DataFrame, store_root: str, checkpoint:
         if store.is_committed(batch_id):
             return
         old = store.read("lines", KV_LINE_SCHEMA, before=batch_id).drop("batch_id")
-        new = _new_rows(batch.select("file_name", "line_no", "line"), old)
-        touched = new.select("file_name").distinct()
-        lines = old.join(touched, "file_name", "left_semi").unionByName(new)
+        arrived = batch.select("file_name", "line_no", "line")
+        same_files = _matching(old, arrived, "file_name")
+        new = _new_rows(arrived, same_files)
+        lines = same_files.join(new.select("file_name").distinct(), "file_name", "left_semi").unionByName(new)
         located = key_values(with_byte_offsets(lines), sep)
         described = located.select("file_name", "line_no", "offset",
                                    F.format_string("key:%s and value: %s", "key", "value").alias("text"))
