@@ -91,3 +91,40 @@ def test_text_sources_gzip_two_files_and_offsets(spark, scratch):
     offsets = sorted((os.path.basename(r.file_name), r.offset) for r in scan_lines_with_offset(spark, folder).collect())
     assert offsets == [("a.txt.gz", 0), ("a.txt.gz", 6), ("b.txt", 0), ("b.txt", 2), ("b.txt", 3)]
     assert sorted(r.line for r in scan_lines(spark, folder).collect()) == ["", "k;v", "x", "y", "é;1"]
+
+
+def test_line_numbers_survive_small_splits(spark, scratch):
+    from textloom.sources.lines import scan_line_table, scan_lines_with_offset
+    folder = os.path.join(scratch, "split")
+    os.makedirs(folder)
+    # Made-up files long enough to be cut into many splits of 64 bytes.
+    texts = {
+        "long.txt": "".join(f"{'é' * (i % 5)}line {i}{chr(13) if i % 3 == 0 else ''}\n" + ("\n" if i % 7 == 0 else "")
+                            for i in range(300)),
+        "short.txt": "a\nb",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    want, offsets = [], []
+    for name, text in texts.items():
+        pieces = text.split("\n")
+        if pieces[-1] == "":
+            pieces.pop()
+        pos = 0
+        for i, line in enumerate(pieces, 1):
+            want.append((name, i, line))
+            offsets.append((name, i, pos))
+            pos += len(line.encode("utf-8")) + 1
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in scan_line_table(spark, folder).collect())
+        located = scan_lines_with_offset(spark, folder).collect()
+    finally:
+        spark.conf.set(key, previous)
+    assert got == sorted(want)
+    line_of = {(f, n): line for f, n, line in want}
+    got_offsets = sorted((os.path.basename(r.file_name), r.offset, r.line) for r in located)
+    assert got_offsets == sorted((f, pos, line_of[(f, n)]) for f, n, pos in offsets)

@@ -9,7 +9,7 @@ identified by ``(file_name, line_no)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_KEY = ["file_name", "line_no"]
@@ -54,15 +54,29 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_line_table(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Read text files into the line-table shape ``(file_name, line_no, line)``.
 
-    Each file becomes one row first, so ``line_no`` is the exact position of
-    the line in its file (1-based) and a CR before an LF stays in the line.
-    A final LF ends the last line rather than starting an empty one.  A file
-    must fit in one row (2 GiB); larger files need a splittable line source.
+    Lines are split at LF only, so a CR before an LF stays in the line, and
+    a final LF ends the last line rather than starting an empty one.
+    ``line_no`` is the exact 1-based position of the line in its file.
+
+    Files are read in splits, so a large file is read by many tasks.  Within
+    a split, lines come in file order, so a line's place in its split is its
+    row number there; each split then starts after the lines of the earlier
+    splits of its file, a running sum over one row per split.  Lines are
+    never shuffled to be numbered.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
-    return text_to_lines(files, "file_name")
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
+    raw = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"))
+    splits = raw.groupBy("file_name", "_split").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    bases = splits.select("file_name", "_split", "_first",
+                          F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_base"))
+    return raw.join(bases, ["file_name", "_split"]).select(
+        "file_name", (F.col("_base") + F.col("_row") - F.col("_first") + 1).cast("long").alias("line_no"), "line")
 
 
 def text_to_lines(docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
