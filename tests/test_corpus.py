@@ -109,3 +109,11 @@ def test_top_words_ranks_ties_by_word(spark):
 def test_upper_text_full_mapping(spark):
     got = corpus.upper_lines(line_table(spark, {"f": ["straße é 1\r"]})).first().upper
     assert got == "STRASSE É 1\r"
+
+
+def test_distinct_estimates_on_small_and_empty_input(spark):
+    from textloom.plans import estimates
+    est = estimates.approx_distinct_words(lines(spark)).first()
+    assert (est.distinct_tokens, est.distinct_words) == (8.0, 7.0)
+    none = estimates.approx_distinct_words(lines(spark).where("false")).first()
+    assert (none.distinct_tokens, none.distinct_words) == (0.0, 0.0)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.plans.corpus import TABLE, tokens, top_words, words
+from textloom.functions.text import normalized_words, whitespace_tokens
+from textloom.plans.corpus import TABLE, top_words, words
 from textloom.sources.lines import read_lines
 
 # Relative standard deviation of the distinct-count sketches.
@@ -18,13 +19,19 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """One row: estimated distinct raw tokens and distinct normalized words."""
-    per_line = lines.select(F.col("line"))
-    t = tokens(per_line).agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_tokens"))
-    w = words(per_line).agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
-    cols = ["distinct_tokens", "distinct_words"]
-    merged = t.unionByName(w, allowMissingColumns=True)
-    return merged.agg(*[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in cols])
+    """One row: estimated distinct raw tokens and distinct normalized words.
+
+    Both token kinds come from one pass over the lines: each line yields its
+    token array and its word array tagged with their kind, and one sketch
+    per kind is built in the same aggregation.
+    """
+    kinds = F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), whitespace_tokens("line").alias("items")),
+        F.struct(F.lit(1).alias("kind"), normalized_words("line").alias("items"))))
+    items = lines.select(kinds.alias("k")).select("k.kind", F.explode("k.items").alias("word"))
+    per_kind = items.groupBy("kind").agg(F.approx_count_distinct("word", rsd).cast("double").alias("n"))
+    return per_kind.agg(*[F.coalesce(F.max(F.when(F.col("kind") == i, F.col("n"))), F.lit(0.0)).alias(c)
+                          for i, c in enumerate(["distinct_tokens", "distinct_words"])])
 
 
 def approx_distinct_words_per_file(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
