@@ -140,27 +140,23 @@ DESCRIBED_SCHEMA = StructType([StructField("file_name", StringType()), StructFie
 
 
 def _new_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Rows of the batch whose line was not seen in an earlier batch or earlier in this one."""
-    return batch.dropDuplicates(LINE_KEY).join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
+    """Rows of the batch whose line was not seen in an earlier batch or earlier in this one.
 
-
-# Most values a micro-batch may list in a pushed-down filter on the stored
-# rows; beyond it the stored rows are narrowed with a semi-join instead.
-MAX_LISTED_VALUES = 10000
+    Copies of a line agree in every column, so ``distinct`` (a hash
+    aggregate) removes repeats within the batch.
+    """
+    return batch.distinct().join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
 
 
 def _matching(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """Stored rows whose ``column`` value occurs in the batch.
 
-    A micro-batch usually touches few files and keys, so their values are
-    listed (at most ``MAX_LISTED_VALUES``, checked) into a filter that
-    reaches the Parquet scan and nothing of the store is shuffled; a larger
-    set of values narrows the store with a semi-join.
+    A semi-join against the batch's distinct values: a micro-batch is small
+    next to the store, so Spark's size check broadcasts the values and the
+    store is filtered where it is scanned, never shuffled; a batch too large
+    to broadcast is joined by shuffling both sides.
     """
     values = batch.select(column).where(F.col(column).isNotNull()).distinct()
-    listed = [r[0] for r in values.limit(MAX_LISTED_VALUES + 1).collect()]
-    if len(listed) <= MAX_LISTED_VALUES:
-        return stored.where(F.col(column).isin(listed))
     return stored.join(values, column, "left_semi")
 
 
