@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from conftest import line_table
 from textloom.functions.text import anagram_key
-from textloom.operators.joins import tagged_pairs
+from textloom.operators.joins import tagged_pairs, tagged_pairs_with_new
 from textloom.plans import corpus
 
 # Made-up text drawn from letters, accented letters, separators and punctuation.
@@ -53,3 +53,17 @@ def test_join_size_follows_formula_and_partitioning(spark, records, parts):
     want = Counter((k1, t1, v1, t2, v2) for (t1, k1, v1) in records for (t2, k2, v2) in records
                    if k1 == k2 and t1 < t2)
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), st.sampled_from(["1", "2"]), st.sampled_from(["x", "y"]),
+                          st.booleans()), max_size=25), st.integers(1, 4))
+def test_pairs_with_new_records_equal_all_pairs_minus_old_ones(spark, records, block_rows):
+    rows = [("f", i, t, k, v) for i, (t, k, v, _) in enumerate(records)]
+    schema = "file_name string, line_no long, tag string, key string, value string"
+    new = spark.createDataFrame([r for r, rec in zip(rows, records) if not rec[3]], schema)
+    old = spark.createDataFrame([r for r, rec in zip(rows, records) if rec[3]], schema)
+    got = Counter(tuple(r) for r in tagged_pairs_with_new(new, old, ["file_name", "line_no"], block_rows).collect())
+    want = Counter((k1, t1, v1, t2, v2) for (t1, k1, v1, o1) in records for (t2, k2, v2, o2) in records
+                   if k1 == k2 and t1 < t2 and not (o1 and o2))
+    assert got == want

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from textloom.functions.records import field, split_fields
-from textloom.operators.joins import tagged_pairs, tagged_pairs_between
+from textloom.operators.joins import tagged_pairs_with_new
 from textloom.operators.offsets import with_byte_offsets
 from textloom.plans.corpus import tokens, words
 from textloom.plans.keyvalue import key_values
@@ -180,7 +180,7 @@ def start_tagged_join(stream: DataFrame, store_root: str, checkpoint: str, sep:
         new_lines = _new_rows(lines, _matching(old, lines, "file_name"))
         new = parse_tagged_records(new_lines, sep)
         partners = _matching(old, new, "key")
-        pairs = tagged_pairs(new, LINE_KEY).unionByName(tagged_pairs_between(new, partners, LINE_KEY))
+        pairs = tagged_pairs_with_new(new, partners, LINE_KEY)
         store.write_batch(batch_id, {"records": new, "pairs": format_pairs(pairs)})
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
