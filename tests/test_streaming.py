@@ -69,6 +69,31 @@ def test_key_value_stream_updates_offsets_of_late_lines(spark, scratch):
     assert got == {0: "key:aa and value: 1", 5: "key:b and value: 2"}
 
 
+def test_key_value_stream_appends_late_middles_and_redeliveries(spark, scratch):
+    inbox, ckpt, out = (os.path.join(scratch, d) for d in ("inbox", "ckpt", "out"))
+    # Made-up deliveries: appends, a late middle line, a line with no
+    # separator, a second file and a repeated line.
+    deliveries = [
+        [("f", 1, "a;1"), ("f", 2, "bb;2"), ("g", 1, "x;é")],
+        [("f", 4, "d;4"), ("f", 5, "nosep")],
+        [("f", 3, "ccc;3"), ("f", 2, "bb;2"), ("g", 2, "y;")],
+        [("f", 6, "e;6")],
+    ]
+    for i, rows in enumerate(deliveries):
+        delivery = spark.createDataFrame([(*r, None) for r in rows], jobs.LINE_SCHEMA).coalesce(1)
+        delivery.write.parquet(os.path.join(inbox, f"d{i}"))
+    jobs.start_key_value_descriptions(jobs.line_stream(spark, inbox + "/*", 1), out, ckpt).awaitTermination()
+    got = sorted((r.file_name, r.offset, r.text) for r in jobs.read_key_value_descriptions(spark, out).collect())
+    lines = sorted({r for rows in deliveries for r in rows})
+    want, pos = [], {}
+    for f, _, line in lines:
+        if ";" in line:
+            k, v = line.split(";", 1)
+            want.append((f, pos.get(f, 0), f"key:{k} and value: {v}"))
+        pos[f] = pos.get(f, 0) + len(line.encode("utf-8")) + 1
+    assert got == sorted(want)
+
+
 def test_daily_counts_use_utc_day(spark, scratch):
     inbox, ckpt, out = (os.path.join(scratch, d) for d in ("inbox", "ckpt", "out"))
     rows = [("f", 1, "Word word", "2026-03-01 23:30:00"), ("f", 2, "word", "2026-03-02 00:30:00"),
