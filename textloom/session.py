@@ -1,14 +1,13 @@
 """Session and shared-folder helpers.
 
 Jobs that must persist intermediate state (incremental stores, streaming
-checkpoints, exported files) place it under the shared folder the cluster
-names in ``spark.checkpoint.dir``.  Only a local-mode session without that
-setting gets a private temporary folder, which is how tests run.
+checkpoints, saved tables) place it under the shared folder the cluster
+names in ``spark.checkpoint.dir``, or else under the session's warehouse
+folder, which every executor can reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,16 +36,9 @@ def build_session(master: str | None = None, app_name: str = "textloom", conf: d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a temporary one only in local mode."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="textloom-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    """The folder all executors share: the checkpoint folder, or one in the warehouse where none is set."""
+    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (current or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_textloom").rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
