@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +30,12 @@ SLOTS, STEPS = 1 << 21, 33
 GATES = 8 * (len(ORDERS) + 1)
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 100_000
-BLOCK_BYTES = 4_000_000
-END = b"\n"
+BLOCK_BYTES = 3_000_000
+#: Stands for the end of a text among the hashed words.
+END = 0
+HASH_BASE = 0x9E3779B97F4A7C15
+BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -46,35 +50,41 @@ def _blocks(texts: pa.Array) -> Iterator[list[bytes]]:
         yield block
 
 
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2 ** 64, and of its inverse."""
+    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+
+
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of lower-cased texts and an end after each text: ``(text, which, hashes)``.
+    """Words of lower-cased texts: ``(text, which, hashes)``; word ``i`` is ``hashes[which[i]]`` of text ``text[i]``.
 
-    Token ``i`` is the word ``hashes[which[i]]`` of text ``text[i]``.
+    A word's hash is a polynomial over random values of its bytes, so the
+    hashes of all words come from one running sum over the texts.
     """
-    words, sizes = [], []
-    for text in texts:
-        own = text.lower().split()
-        words += own
-        words.append(END)
-        sizes.append(len(own) + 1)
-    coded = pa.array(words, pa.binary()).dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
-    return np.repeat(np.arange(len(texts)), sizes), coded.indices.to_numpy(), hashes
+    data = np.frombuffer(b"\n" + b"\n".join(texts).lower() + b"\n", np.uint8)
+    power, inverse = _powers(1 << len(data).bit_length())
+    total = np.cumsum(BYTE_VALUES[data] * power[:len(data)])
+    edges = np.flatnonzero(np.diff(~WHITE_SPACE[data]))
+    starts, ends = edges[::2], edges[1::2]
+    which, hashes = pd.factorize(((total[ends] - total[starts]) * inverse[starts]).view(np.int64))
+    first = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
+    return np.searchsorted(first, starts, "right") - 1, which, hashes
 
 
 def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the four before it in its text, as one number: ``(text, run)``."""
-    gap = bytes(max(ORDERS))
-    data = np.frombuffer(b"".join(gap + t for t in texts), np.uint8).astype(np.int64)
-    row = np.repeat(np.arange(len(texts)), [len(t) + len(gap) for t in texts])
-    first = np.cumsum([0] + [len(t) + len(gap) for t in texts])[:-1]
-    real = np.ones(len(data), bool)
-    for back in range(len(gap)):
-        real[first + back] = False
-    run = data.copy()
-    for back in range(1, max(ORDERS) + 1):
-        run[back:] |= data[:-back] << (8 * back)
-    return row[real], run[real]
+    """Every byte with the four before it in its text, as one number, and where each text starts.
+
+    Four entries before each text are -1.
+    """
+    gap = max(ORDERS)
+    data = bytes(7 - gap) + b"".join([bytes(gap) + t for t in texts])
+    run = np.ndarray(len(data) - 7 + gap, ">u8", data + bytes(8), 0, (1,))[:len(data) - 7 + gap]
+    run = np.concatenate([np.full(gap, -1), (run.astype(np.int64) & (1 << 8 * (gap + 1)) - 1)[:len(data) - 7]])
+    first = np.cumsum([0] + [len(t) + gap for t in texts])[:-1]
+    for step in range(gap):
+        run[first + step] = -1
+    return run, first
 
 
 def table_slots(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,10 +96,6 @@ def table_slots(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (mixed >> np.uint64(64 - 21)).astype(np.int64), (byte[:, None] >> (7 - places)) & 1
 
 
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
 
@@ -102,16 +108,26 @@ class ByteModel:
     weights: np.ndarray
     corrections: np.ndarray
 
+    def score(self, run: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Log10 probabilities of runs; ``known`` and ``values`` hold some computed before, by hash."""
+        place = ((run.astype(np.uint64) * np.uint64(HASH_BASE)) >> np.uint64(64 - 20)).astype(np.int64)
+        missing = known[place] != run
+        found, distinct = pd.factorize(run[missing])
+        new = np.where(distinct < 0, 0, self.log10_probability(distinct))
+        scores = values[place]
+        scores[missing] = new[found]
+        known[place[missing]], values[place[missing]] = run[missing], new[found]
+        return scores
+
     def inputs(self, run: np.ndarray, leave_out: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Predictors' log-odds, gates and bits, a row for each bit.  ``leave_out`` takes one sight of the
         byte itself from the counts, as if it was new."""
         slots, bits = table_slots(run)
-        seen = self.counts[slots]
+        zeros, ones = self.counts[slots, 0], self.counts[slots, 1]
         if leave_out:
-            seen = np.maximum(seen - np.stack([1 - bits, bits], axis=2)[:, :, None, :], 0)
-        total = seen.sum(axis=3)
-        odds = _stretch((seen[..., 1] + 0.2) / (total + 0.4))
-        gate = np.arange(8) * (len(ORDERS) + 1) + (total > 1).sum(axis=2)
+            zeros, ones = np.maximum(zeros - 1 + bits[:, :, None], 0), np.maximum(ones - bits[:, :, None], 0)
+        odds = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
+        gate = np.arange(8) * (len(ORDERS) + 1) + (zeros + ones > 1).sum(axis=2)
         return np.concatenate([odds.reshape(-1, len(ORDERS)), np.full((bits.size, 1), 0.3)], axis=1), gate.ravel(), bits.ravel()
 
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,9 +156,10 @@ def count_corpus(docs: DataFrame, text_col: str) -> DataFrame:
         for batch in batches:
             for texts in _blocks(batch.column(0)):
                 _, which, hashes = tokens(texts)
-                found, distinct = pd.factorize(runs(texts)[1])
-                for is_word, keys, n in ((True, hashes, np.bincount(which, minlength=len(hashes))),
-                                         (False, distinct, np.bincount(found, minlength=len(distinct)))):
+                run = np.sort(runs(texts)[0])
+                new = np.flatnonzero(np.diff(run, prepend=-1))
+                for is_word, keys, n in ((True, np.append(hashes, END), np.append(np.bincount(which, minlength=len(hashes)), len(texts))),
+                                         (False, run[new], np.diff(new, append=len(run)))):
                     yield pa.RecordBatch.from_pydict({"word": np.full(len(keys), is_word), "key": keys, "n": n})
 
     counted = docs.select(text_col).mapInArrow(count, "word boolean, key long, n long")
@@ -213,28 +230,31 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     below = max(1.0, train_tokens + 0.5 * (distinct + 1))
     frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
-    common = docs.sparkSession.sparkContext.broadcast((frequent.column("key").to_numpy(), frequent.column("n").to_numpy()))
+    # The last entry only stops searches for larger keys.
+    common = docs.sparkSession.sparkContext.broadcast(tuple(np.append(frequent.column(c).to_numpy(), last) for c, last in (("key", 2 ** 63 - 1), ("n", 0))))
     learnt = learn_bytes(counted)
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, rare array<long>, score double")
     def score(texts: pa.Array) -> pa.Array:
         keys, counts = common.value
         model = ByteModel(learnt.counts.value, learnt.weights, learnt.corrections)
+        known, values = np.full(1 << 20, -2), np.zeros(1 << 20)
         columns: list[list] = [[], [], [], [], []]
         for block in _blocks(texts):
             text, which, hashes = tokens(block)
-            at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-            held = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            value = np.where(held, np.log10((np.where(held, counts[at], 0) + 0.5) / below), 0) if len(keys) else np.zeros(len(hashes))
-            rare = ~held[which]
-            ends = np.cumsum(np.bincount(text[rare], minlength=len(block)))
-            row, run = runs(block)
-            found, different = pd.factorize(run)
-            for column, values in zip(columns, (
-                    np.bincount(text, minlength=len(block)), np.bincount(text[~rare], minlength=len(block)),
-                    np.bincount(text, value[which], len(block)), np.split(hashes[which[rare]], ends[:-1]),
-                    np.bincount(row, model.log10_probability(different)[found], len(block)) if len(run) else np.zeros(len(block)))):
-                column.extend(values)
+            hashes, n = np.append(hashes, END), len(block)  # an end for each text
+            text, which = np.append(text, np.arange(n)), np.append(which, np.full(n, len(hashes) - 1))
+            at = np.searchsorted(keys, hashes)
+            held = keys[at] == hashes
+            value = np.where(held, np.log10((counts[at] + 0.5) / below), 0)
+            rare = np.flatnonzero(~held[which])
+            rare = rare[np.argsort(text[rare], kind="stable")]
+            run, first = runs(block)
+            for column, found in zip(columns, (
+                    np.bincount(text, minlength=n), np.bincount(text, held[which], n).astype(int), np.bincount(text, value[which], n),
+                    np.split(hashes[which[rare]], np.cumsum(np.bincount(text[rare], minlength=n))[:-1]),
+                    np.add.reduceat(model.score(run, known, values), first))):
+                column.extend(found)
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.float64()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                           ["n_tokens", "n_known", "base_score", "rare", "score"])
