@@ -104,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     One row of each id stays.  Rows without an id can't be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs.select(id_col, text_col), shingle_words, max_bits, id_col, text_col)
+    groups = saved(near_duplicate_groups(docs.select(id_col, text_col), shingle_words, max_bits, id_col, text_col), "groups")
     extra = saved(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-duplicates")
     rest = docs.join(extra, id_col, "left_anti")
     # An id that occurs twice keeps its first row; only such ids pass the window.
