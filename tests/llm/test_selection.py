@@ -6,7 +6,7 @@ from itertools import combinations
 from random import Random
 
 import xxhash
-from prose import sentence
+from prose import no_docs, odd_docs, sentence
 
 from textloom.llm import quality_classifier, quality_rules, simhash, weak_labels
 from textloom.llm.components import connected_components

@@ -23,8 +23,8 @@ from textloom.llm.weak_labels import ABSTAIN, AGAINST, FOR, LabelModel
 from textloom.sources.lines import read_table
 
 LABELLERS = ["length", "symbols", "symbol_share", "capitals", "exclamations", "same_word", "same_pair", "same_line"]
-#: Number of hashed features.
-SLOTS = 4096
+#: Number of hashed features, and about how many texts the scorer learns from.
+SLOTS, TRAINING_TEXTS = 4096, 10_000
 _CAPITALS, _SYMBOLS, _LETTERS = (bytes(range(65, 91)), b"#*$%&|<>", bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 
 
@@ -80,34 +80,31 @@ def votes(text: Column) -> Column:
     return vote(text)
 
 
-def train(docs: DataFrame, labels: LabelModel, text_col: str = "text", passes: int = 4) -> np.ndarray:
+def train(docs: DataFrame, labels: LabelModel, text_col: str = "text", texts: int = TRAINING_TEXTS, passes: int = 4) -> np.ndarray:
     """Weights of the linear scorer; the last is the constant.
 
-    Every partition learns from its own texts and the weights are averaged by
-    number of texts, so no step holds more than a block of features.
+    It learns from a random sample of about ``texts`` texts.  These are
+    shuffled into one task, as neighbours in a table are often alike, and
+    the task holds one block of features at a time.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, moved, rows = np.zeros(SLOTS + 1, np.float32), np.full(SLOTS + 1, 1e-6, np.float32), 0
+        weights, moved = np.zeros(SLOTS + 1, np.float32), np.full(SLOTS + 1, 1e-6, np.float32)
         for batch in batches:
-            for texts in _blocks(batch.column(0)):
-                measured = [shares(t) for t in texts]
+            for block in _blocks(batch.column(0)):
+                measured = [shares(t) for t in block]
                 good = np.array([1 / (1 + exp(-labels.odds(label(m)))) for m in measured], np.float32)
-                x = np.hstack([features(texts, measured), np.ones((len(texts), 1), np.float32)])
-                for _ in range(passes):
-                    change = (good - 1 / (1 + np.exp(-x @ weights))) @ x / len(texts)
+                x = np.hstack([features(block, measured), np.ones((len(block), 1), np.float32)])
+                for start in [*range(0, len(block), 8)] * passes:
+                    own, wanted = x[start:start + 8], good[start:start + 8]
+                    change = (wanted - 1 / (1 + np.exp(-own @ weights))) @ own / len(own)
                     moved += change ** 2
                     weights += 0.5 * change / np.sqrt(moved)
-                rows += len(texts)
-        if rows:
-            yield pa.RecordBatch.from_pydict({"slot": np.arange(SLOTS + 1, dtype=np.int32), "weight": weights.astype(float) * rows,
-                                              "rows": np.full(SLOTS + 1, rows)})
-
-    learned = docs.select(text_col).mapInArrow(learn, "slot int, weight double, rows long")
-    found = learned.groupBy("slot").agg((F.sum("weight") / F.sum("rows")).alias("weight")).collect()
-    weights = np.zeros(SLOTS + 1, np.float32)
-    for slot, weight in found:
-        weights[slot] = weight
-    return weights
+        yield pa.RecordBatch.from_pydict({"weights": [weights.astype(float)]})
+
+    share = min(1.0, texts / max(1, docs.count()))
+    sample = docs.select(text_col).sample(share, seed=1).repartition(1).sortWithinPartitions(F.rand(1))
+    learnt = sample.mapInArrow(learn, "weights array<double>").first()
+    return np.array(learnt[0], np.float32) if learnt else np.zeros(SLOTS + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
