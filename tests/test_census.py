@@ -67,3 +67,15 @@ def test_quantiles_rank_bounds(spark):
     lines = line_table(spark, {"t": [f"{h};a;Acer;b;c;d;{h}" for h in heights]})
     row = census.height_quantiles_per_species(lines).first()
     assert row.n == 100 and abs(row.p50 - 50) <= 1 and abs(row.p90 - 90) <= 1
+
+
+def test_strict_means_check_every_height(spark):
+    clean = census.mean_height_per_species_strict(line_table(spark, {"t": TREES}))
+    assert {r.species: r["mean"] for r in clean.collect()} == {"Acer": 20, "Quercus": 12, "Tilia": -3}
+    with pytest.raises(Exception, match="invalid integer"):
+        census.mean_height_per_species_strict(line_table(spark, {"t": [*TREES, "9;a;Tilia;b;c;d;NA"]})).count()
+
+
+def test_tallest_trees_break_ties_by_line(spark):
+    found = census.tallest_trees_per_species(line_table(spark, {"b": TREES, "a": TREES}), k=3).where("species = 'Quercus'")
+    assert [tuple(r)[1:] for r in found.orderBy("rank").collect()] == [(1, 15, "a", 2), (2, 15, "b", 2), (3, 10, "a", 1)]

@@ -60,3 +60,21 @@ def test_tag_pair_fanout_sums_to_join_size(spark):
     fan = {(r.left_tag, r.right_tag): (r.keys, r.output_rows) for r in registry.tag_pair_fanout(lines).collect()}
     assert fan == {("A", "B"): (2, 4), ("A", "C"): (1, 2), ("B", "C"): (1, 1)}
     assert sum(v[1] for v in fan.values()) == registry.join_tagged_records(lines).count()
+
+
+def test_strict_join_of_clean_records(spark):
+    lines = line_table(spark, {"r": RECORDS})
+    assert Counter(registry.join_tagged_records_strict(lines).collect()) == Counter(registry.join_tagged_records(lines).collect())
+
+
+def test_fanout_of_billions_of_records(spark):
+    # Made-up counts: the squares of such groups exceed 64 bits.
+    counts = spark.createDataFrame([("k", "a", 4_000_000_000), ("k", "b", 3)], "key string, tag string, n long")
+    assert [tuple(r) for r in registry._fanout(counts).collect()] == [("k", 2, 4_000_000_003, 12_000_000_000)]
+
+
+def test_permits_and_file_joins(spark):
+    # Made-up permits: key 1 is inspected in another file, key 2 is not.
+    lines = line_table(spark, {"x": ["permit;1;p", "permit;2;q", "owner;2;o"], "y": ["inspection;1;i", "inspection;2"]})
+    assert [tuple(r) for r in registry.permits_without_inspection(lines).collect()] == [("x", 2, "2", "q")]
+    assert [tuple(r) for r in registry.tagged_join_by_file(lines).collect()] == [("x", "2", "owner: o", "permit: q")]

@@ -1,10 +1,14 @@
 import os
+from collections import Counter
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import line_table
-from textloom.streaming import jobs
-from textloom.streaming.incremental import stored_word_counts, update_word_counts
+from textloom.plans import census, corpus, keyvalue, registry
+from textloom.streaming import jobs, queries
+from textloom.streaming.incremental import stored_word_counts, update_from_table, update_word_counts
 from textloom.streaming.store import BatchStore
 
 
@@ -115,3 +119,31 @@ def test_incremental_runs_count_each_line_once(spark, scratch):
     update_word_counts(both.unionByName(both), scratch)
     got = {r.word: r.n for r in stored_word_counts(spark, scratch).collect()}
     assert got == {"x": 1, "y": 2, "z": 1}
+
+
+def test_a_half_made_batch_is_done_again(spark, scratch):
+    table, store = os.path.join(scratch, "lines"), os.path.join(scratch, "store")
+    line_table(spark, {"a": ["x y"]}).write.parquet(table)
+    update_from_table(spark, table, store)
+    # What a crash leaves behind: data of an attempt, and a commit folder that never got its record.
+    spark.range(3).withColumnRenamed("id", "n").write.parquet(f"{store}/counts/batch=1/attempt=lost")
+    os.makedirs(f"{store}/_commits/batch=1")
+    line_table(spark, {"b": ["y z"]}).write.mode("append").parquet(table)
+    update_from_table(spark, table, store)
+    update_from_table(spark, table, store)
+    assert {r.word: r.n for r in stored_word_counts(spark, store).collect()} == {"x": 1, "y": 2, "z": 1}
+    assert [batch for batch, _ in BatchStore(spark, store).committed()] == [0, 1]
+
+
+@pytest.mark.parametrize("name, sql", [
+    ("streaming_word_count", corpus.WORD_COUNT_SQL), ("streaming_trees_per_species", census.TREES_PER_SPECIES_SQL),
+    ("streaming_join_tagged_records", registry.JOIN_TAGGED_RECORDS_SQL), ("streaming_describe_key_values", keyvalue.DESCRIBE_KEY_VALUES_SQL),
+    ("daily_word_counts", jobs.DAILY_WORD_COUNTS_SQL), ("word_count_incremental", corpus.WORD_COUNT_SQL)])
+def test_streams_reach_the_batch_answer(spark, data_root, name, sql):
+    folder = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for table in ("corpus_lines", "census_lines", "tagged_lines", "kv_lines"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    got = Counter(tuple(r) for r in getattr(queries, name)(spark, folder).collect())
+    assert got == Counter(con.sql(sql).fetchall())

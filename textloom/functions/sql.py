@@ -43,9 +43,9 @@ FROM (SELECT DISTINCT word FROM (SELECT explode(split(line, '[ \\\\t\\\\n\\\\r\\
 
 def sql_text_functions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the functions and apply them by name to the corpus's distinct tokens."""
-    from textloom.sources.lines import read_lines
+    from textloom.sources.lines import read_table
 
     register_text_functions(spark)
     view = "textloom_corpus_lines"
-    read_lines(spark, tables_dir, "corpus_lines").createOrReplaceTempView(view)
+    read_table(spark, tables_dir, "corpus_lines").createOrReplaceTempView(view)
     return spark.sql(TOKEN_FUNCTIONS_SQL.format(lines=view))

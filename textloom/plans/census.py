@@ -14,7 +14,7 @@ same answers in DuckDB SQL and serve as reference answers in tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.records import field, is_int32, parse_int32, parse_int32_or_fail, split_fields
@@ -60,17 +60,29 @@ def mean_height_per_species(lines: DataFrame, sep: str = ";", collapse_runs: boo
 def mean_height_per_species_strict(lines: DataFrame, sep: str = ";") -> DataFrame:
     """Like :func:`mean_height_per_species`, but an invalid height fails the job.
 
-    The check sits inside the height expression the aggregate consumes, so
-    every record that reaches the mean is checked and the optimizer cannot
-    drop or reorder it; the error names the file, line and height text.
+    The check is part of the filter that picks the records, so it runs even
+    where the means are not read, and only on records with enough fields.
+    The error names the file, line and height text.
     """
-    rec = records(lines, sep).where(F.col("n_fields") >= MIN_FIELDS_MEAN)
+    rec = records(lines, sep)
     where = F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    heights = rec.select(field("fields", SPECIES_FIELD).alias("species"),
-                         parse_int32_or_fail(field("fields", HEIGHT_FIELD), where).alias("height"))
+    checked = parse_int32_or_fail(field("fields", HEIGHT_FIELD), where)
+    rec = rec.where(F.when(F.col("n_fields") >= MIN_FIELDS_MEAN, checked.between(-2 ** 31, 2 ** 31 - 1)).otherwise(F.lit(False)))
+    heights = rec.select(field("fields", SPECIES_FIELD).alias("species"), field("fields", HEIGHT_FIELD).try_cast("int").alias("height"))
     return integer_mean_by_key(heights, "species", "height")
 
 
+def tallest_trees_per_species(lines: DataFrame, k: int = 10, sep: str = ";") -> DataFrame:
+    """``(species, rank, height, file_name, line_no)``: the k tallest trees of each species.
+
+    Equal heights come in the order of file and line.  Every task keeps its
+    own k tallest first, so a common species is not gathered whole.
+    """
+    order = Window.partitionBy("species").orderBy(F.desc("height"), "file_name", "line_no")
+    return (valid_heights(lines, sep).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("species", "rank", "height", "file_name", "line_no"))
+
+
 def _classified(lines: DataFrame, sep: str = ";") -> DataFrame:
     rec = records(lines, sep)
     ok_height = is_int32(field("fields", HEIGHT_FIELD))
@@ -155,6 +167,10 @@ def trees_per_species_runs_collapsed_query(spark, tables_dir):
     return trees_per_species(_lines(spark, tables_dir), collapse_runs=True)
 
 
+def tallest_trees_per_species_query(spark, tables_dir):
+    return tallest_trees_per_species(_lines(spark, tables_dir))
+
+
 def mean_height_per_species_query(spark, tables_dir):
     return mean_height_per_species(_lines(spark, tables_dir))
 
@@ -221,6 +237,12 @@ WITH {_FIELDS_COLLAPSED}
 SELECT f[3] AS species, count(*) AS n FROM recs WHERE len(f) >= 3 GROUP BY 1
 """
 
+TALLEST_TREES_PER_SPECIES_SQL = f"""
+WITH {_FIELDS}, t AS (SELECT f[3] AS species, CAST(f[7] AS INTEGER) AS height, file_name, line_no FROM recs WHERE len(f) >= 7 AND {_VALID}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY species ORDER BY height DESC, file_name, line_no) AS INTEGER) AS rank FROM t)
+SELECT species, rank, height, file_name, line_no FROM r WHERE rank <= 10
+"""
+
 MEAN_HEIGHT_PER_SPECIES_SQL = f"""
 WITH {_FIELDS}
 SELECT f[3] AS species, CAST(sum(CAST(f[7] AS BIGINT)) // count(*) AS BIGINT) AS mean

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textloom.functions.text import (NON_LETTER_RUN, anagram_key, normalized_words, strip_cr, upper_text,
+from textloom.functions.text import (NON_LETTER_RUN, anagram_key, normalized_words, punctuation_tokens, strip_cr, upper_text,
                                      whitespace_split, whitespace_tokens)
 from textloom.operators.aggregates import expand_counted, group_to_bag
 from textloom.operators.offsets import with_byte_offsets
@@ -80,6 +80,12 @@ def word_document_frequency(lines: DataFrame) -> DataFrame:
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
 
 
+def punctuation_word_count(lines: DataFrame) -> DataFrame:
+    """``(n, word)``: lower-cased words split only at space, double quote, comma, parentheses and asterisk."""
+    found = lines.select(F.explode(punctuation_tokens(F.lower(strip_cr("line")))).alias("word"))
+    return found.groupBy("word").agg(F.count(F.lit(1)).alias("n")).select("n", "word")
+
+
 def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     """``(rank, word, n)``: the k most frequent normalized words.
 
@@ -250,6 +256,11 @@ def _lines(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
     return read_lines(spark, tables_dir, TABLE, columns)
 
 
+def _delivered(spark, tables_dir):
+    """Lines as delivered, for reports that a repeated line does not change."""
+    return read_table(spark, tables_dir, TABLE)
+
+
 def word_count_query(spark, tables_dir):
     return word_count(_lines(spark, tables_dir))
 
@@ -267,7 +278,11 @@ def word_count_per_file_query(spark, tables_dir):
 
 
 def word_document_frequency_query(spark, tables_dir):
-    return word_document_frequency(_lines(spark, tables_dir))
+    return word_document_frequency(_delivered(spark, tables_dir))
+
+
+def punctuation_word_count_query(spark, tables_dir):
+    return punctuation_word_count(_lines(spark, tables_dir))
 
 
 def top_words_query(spark, tables_dir):
@@ -287,7 +302,7 @@ def repeated_line_texts_query(spark, tables_dir):
 
 
 def word_first_seen_query(spark, tables_dir):
-    return word_first_seen(_lines(spark, tables_dir, ["line", "loaded_at"]))
+    return word_first_seen(_delivered(spark, tables_dir))
 
 
 def corpus_tokens_query(spark, tables_dir):
@@ -307,19 +322,19 @@ def corpus_line_index_query(spark, tables_dir):
 
 
 def anagram_sets_query(spark, tables_dir):
-    return anagram_sets(_lines(spark, tables_dir))
+    return anagram_sets(_delivered(spark, tables_dir))
 
 
 def anagram_sets_normalized_query(spark, tables_dir):
-    return anagram_sets_normalized(_lines(spark, tables_dir))
+    return anagram_sets_normalized(_delivered(spark, tables_dir))
 
 
 def anagram_set_sizes_query(spark, tables_dir):
-    return anagram_set_sizes(_lines(spark, tables_dir))
+    return anagram_set_sizes(_delivered(spark, tables_dir))
 
 
 def largest_anagram_sets_query(spark, tables_dir):
-    return largest_anagram_sets(_lines(spark, tables_dir))
+    return largest_anagram_sets(_delivered(spark, tables_dir))
 
 
 def anagram_word_counts_query(spark, tables_dir):
@@ -346,6 +361,12 @@ WITH {_DISTINCT_LINES}, {_TOKENS}
 SELECT word, count(*) AS n FROM toks GROUP BY word
 """
 
+PUNCTUATION_WORD_COUNT_SQL = f"""
+WITH {_DISTINCT_LINES},
+w AS (SELECT unnest(regexp_extract_all(lower(regexp_replace(line, '\\r$', '')), '[^ ",()*]+')) AS word FROM lines)
+SELECT count(*) AS n, word FROM w GROUP BY word
+"""
+
 WORD_COUNT_NORMALIZED_SQL = f"""
 WITH {_DISTINCT_LINES}, {_WORDS}
 SELECT count(*) AS n, word FROM wrds GROUP BY word

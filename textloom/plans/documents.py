@@ -21,19 +21,8 @@ from textloom.sources.lines import read_table, text_to_lines
 TABLE = "documents"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A table written as one row group is read by one task; tokenizing is the
-    expensive step, so the rows are dealt round-robin first.  Inputs that
-    already have enough partitions are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _texts(docs: DataFrame) -> DataFrame:
-    return spread(docs.select("doc_id", F.col("text").alias("line")).where(F.col("line").isNotNull()))
+    return docs.select("doc_id", F.col("text").alias("line")).where(F.col("line").isNotNull())
 
 
 def documents_word_count(docs: DataFrame) -> DataFrame:
@@ -51,6 +40,11 @@ def documents_anagram_sets(docs: DataFrame) -> DataFrame:
     return corpus.anagram_sets(_texts(docs))
 
 
+def documents_anagram_word_counts(docs: DataFrame) -> DataFrame:
+    """``(key, word, n)``: occurrences of each normalized word with its anagram key."""
+    return corpus.anagram_word_counts(_texts(docs))
+
+
 def documents_anagram_bags(docs: DataFrame) -> DataFrame:
     """``(group, rows)``: every normalized word occurrence of the texts, as
     ``(key, word)`` sorted by word, per anagram key."""
@@ -62,9 +56,10 @@ def documents_describe_lines(docs: DataFrame, sep: str = " ") -> DataFrame:
 
     Lines are cut at LF; offsets count UTF-8 bytes before the line within its
     text.  A document is a single row, so its lines are bounded by the row
-    size and the running sum runs per document.
+    size and the running sum runs per document.  Documents are dealt out by id
+    before they are cut, so the same shuffle serves the running sum.
     """
-    lines = text_to_lines(spread(docs.select("doc_id", "text")), "doc_id")
+    lines = text_to_lines(docs.select("doc_id", "text").repartition("doc_id"), "doc_id")
     w = Window.partitionBy("doc_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     located = lines.withColumn("offset", F.coalesce(F.sum(F.octet_length("line") + 1).over(w), F.lit(0)).cast("long"))
     parts = F.split(strip_cr("line"), sep, 2)
@@ -89,6 +84,10 @@ def documents_anagram_sets_query(spark, tables_dir):
     return documents_anagram_sets(_docs(spark, tables_dir))
 
 
+def documents_anagram_word_counts_query(spark, tables_dir):
+    return documents_anagram_word_counts(_docs(spark, tables_dir))
+
+
 def documents_anagram_bags_query(spark, tables_dir):
     return documents_anagram_bags(_docs(spark, tables_dir))
 
@@ -109,6 +108,11 @@ WITH t AS (SELECT unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM
 SELECT count(*) AS n, word FROM t GROUP BY word
 """
 
+DOCUMENTS_ANAGRAM_WORD_COUNTS_SQL = """
+WITH t AS (SELECT unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM documents)
+SELECT array_to_string(list_sort(regexp_extract_all(word, '(?s).')), '') AS key, word, count(*) AS n FROM t GROUP BY word
+"""
+
 DOCUMENTS_ANAGRAM_SETS_SQL = """
 WITH t AS (SELECT DISTINCT unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS word FROM documents)
 SELECT array_to_string(list_sort(regexp_extract_all(word, '(?s).')), '') AS key, list_sort(list(word)) AS members

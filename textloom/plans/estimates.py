@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import normalized_words, whitespace_tokens
 from textloom.plans.corpus import TABLE, top_words, words
-from textloom.sources.lines import read_lines
+from textloom.sources.lines import read_lines, read_table
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -34,10 +34,14 @@ def approx_distinct_words(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
                           for i, c in enumerate(["distinct_tokens", "distinct_words"])])
 
 
-def approx_distinct_words_per_file(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``(file_name, distinct_words)`` estimated per file."""
-    return (words(lines, keep=["file_name"]).groupBy("file_name")
-            .agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")))
+def approx_distinct_words_per_file(lines: DataFrame) -> DataFrame:
+    """``(file_name, distinct_words)`` per file.
+
+    The lines of a file lie in many tasks, and a sketch for each file and task
+    would be larger than the words themselves, so these counts are exact.
+    """
+    return (words(lines, keep=["file_name"]).distinct().groupBy("file_name")
+            .agg(F.count(F.lit(1)).cast("double").alias("distinct_words")))
 
 
 def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:
@@ -51,11 +55,11 @@ def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 
 
 def approx_distinct_words_query(spark, tables_dir):
-    return approx_distinct_words(read_lines(spark, tables_dir, TABLE))
+    return approx_distinct_words(read_table(spark, tables_dir, TABLE))
 
 
 def approx_distinct_words_per_file_query(spark, tables_dir):
-    return approx_distinct_words_per_file(read_lines(spark, tables_dir, TABLE))
+    return approx_distinct_words_per_file(read_table(spark, tables_dir, TABLE))
 
 
 def approx_top_words_query(spark, tables_dir):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from textloom.functions.text import format_pair_bag, format_set
 from textloom.plans import census, corpus, keyvalue, registry
 from textloom.plans.export import export_text_files
-from textloom.sinks import write_lines, write_table
+from textloom.sinks import path_exists, write_lines, write_table
 from textloom.sources.lines import distinct_lines, scan_line_table
 
 
@@ -97,18 +97,25 @@ def key_value_table(spark, src, out, fmt="parquet", sep=";"):
     write_table(keyvalue.key_value_table(load_lines(spark, src, fmt), sep), out)
 
 
+def write_both(clean, out, rejects, rejects_out):
+    """Write two tables, or neither where one of the folders exists."""
+    for path in (out, rejects_out):
+        if path_exists(clean.sparkSession, path):
+            raise FileExistsError(f"output folder already exists: {path}")
+    write_table(clean, out)
+    write_table(rejects, rejects_out)
+
+
 def parse_census_records(spark, src, out, rejects_out, fmt="parquet", sep=";"):
     """Clean census records to ``out`` and quarantined lines to ``rejects_out``."""
     lines = load_lines(spark, src, fmt)
-    write_table(census.parse_census_records(lines, sep), out)
-    write_table(census.census_rejects(lines, sep), rejects_out)
+    write_both(census.parse_census_records(lines, sep), out, census.census_rejects(lines, sep), rejects_out)
 
 
 def parse_tagged_records(spark, src, out, rejects_out, fmt="parquet", sep=";"):
     """Tagged records to ``out`` and short lines to ``rejects_out``."""
     lines = load_lines(spark, src, fmt)
-    write_table(registry.parse_tagged_records(lines, sep), out)
-    write_table(registry.tagged_rejects(lines, sep), rejects_out)
+    write_both(registry.parse_tagged_records(lines, sep), out, registry.tagged_rejects(lines, sep), rejects_out)
 
 
 def export_files(spark, src, out, stats_out, fmt="parquet"):

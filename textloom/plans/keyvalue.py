@@ -50,6 +50,11 @@ def kv_key_counts(lines: DataFrame, sep: str = ";") -> DataFrame:
     return count_by_key(key_values(lines, sep), "key")
 
 
+def kv_value_counts(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """``(key, value, n)``: lines per pair of key and value."""
+    return count_by_key(key_values(lines, sep), ["key", "value"])
+
+
 def kv_values_per_key(lines: DataFrame, sep: str = ";") -> DataFrame:
     """``(key, values)``: each key's distinct values, sorted by code point."""
     return distinct_set_by_key(key_values(lines, sep), "key", "value", "values")
@@ -71,6 +76,10 @@ def kv_key_counts_query(spark, tables_dir):
     return kv_key_counts(_lines(spark, tables_dir))
 
 
+def kv_value_counts_query(spark, tables_dir):
+    return kv_value_counts(_lines(spark, tables_dir))
+
+
 def kv_values_per_key_query(spark, tables_dir):
     return kv_values_per_key(_lines(spark, tables_dir))
 
@@ -100,6 +109,11 @@ WITH {_KV}
 SELECT key, count(*) AS n FROM kv GROUP BY key
 """
 
+KV_VALUE_COUNTS_SQL = f"""
+WITH {_KV}
+SELECT key, value, count(*) AS n FROM kv GROUP BY key, value
+"""
+
 KV_VALUES_PER_KEY_SQL = f"""
 WITH {_KV}
 SELECT key, list_sort(list(DISTINCT value)) AS "values" FROM kv GROUP BY key

@@ -84,13 +84,32 @@ def tagged_join_fanout(lines: DataFrame, sep: str = ";") -> DataFrame:
 
     For counts n_i per tag, the pairs are (sum(n)^2 - sum(n^2)) / 2.
     """
-    counts = _tag_counts(parse_tagged_records(lines, sep))
+    return _fanout(_tag_counts(parse_tagged_records(lines, sep)))
+
+
+def _fanout(counts: DataFrame) -> DataFrame:
+    """Size of the join from ``(key, tag, n)``; squares of large counts need more than 64 bits."""
+    n = F.col("n").cast("decimal(19,0)")
     per_key = counts.groupBy("key").agg(
         F.count(F.lit(1)).cast("int").alias("tags"),
         F.sum("n").cast("long").alias("records"),
-        F.sum(F.col("n") * F.col("n")).cast("long").alias("_sq"))
-    return per_key.select("key", "tags", "records",
-                          ((F.col("records") * F.col("records") - F.col("_sq")) / 2).cast("long").alias("output_rows"))
+        F.sum(n * n).alias("_sq"))
+    total = F.col("records").cast("decimal(19,0)")
+    return per_key.select("key", "tags", "records", F.call_function("div", total * total - F.col("_sq"), F.lit(2)).alias("output_rows"))
+
+
+def tagged_join_by_file(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """``(file_name, key, left, right)``: the pairwise join of records of the same file."""
+    in_file = parse_tagged_records(lines, sep).withColumn("key", F.when(F.col("key").isNotNull(), F.struct("file_name", "key")))
+    return format_pairs(tagged_pairs_typed(in_file)).select("key.file_name", "key.key", "left", "right")
+
+
+def permits_without_inspection(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """``(file_name, line_no, key, permit)``: permits for whose key no inspection exists in any file."""
+    records = parse_tagged_records(lines, sep)
+    inspected = records.where(F.col("tag") == "inspection").select("key").distinct()
+    return (records.where(F.col("tag") == "permit").join(inspected, "key", "left_anti")
+            .select("file_name", "line_no", "key", F.col("value").alias("permit")))
 
 
 def tagged_unmatched_keys(lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -149,6 +168,14 @@ def tagged_pairs_query(spark, tables_dir):
     return tagged_pairs_typed(parse_tagged_records(_lines(spark, tables_dir)))
 
 
+def tagged_join_by_file_query(spark, tables_dir):
+    return tagged_join_by_file(_lines(spark, tables_dir))
+
+
+def permits_without_inspection_query(spark, tables_dir):
+    return permits_without_inspection(_lines(spark, tables_dir))
+
+
 def tagged_join_fanout_query(spark, tables_dir):
     return tagged_join_fanout(_lines(spark, tables_dir))
 
@@ -202,6 +229,18 @@ SELECT key, CAST(count(*) AS INTEGER) AS tags, CAST(sum(n) AS BIGINT) AS records
 FROM c GROUP BY key
 """
 
+TAGGED_JOIN_BY_FILE_SQL = f"""
+WITH {_RECORDS}
+SELECT a.file_name, a.key, a.tag || ': ' || a.value AS "left", b.tag || ': ' || b.value AS "right"
+FROM r a JOIN r b ON a.file_name = b.file_name AND a.key = b.key AND a.tag < b.tag
+"""
+
+PERMITS_WITHOUT_INSPECTION_SQL = f"""
+WITH {_RECORDS}
+SELECT file_name, line_no, key, value AS permit FROM r
+WHERE tag = 'permit' AND key NOT IN (SELECT key FROM r WHERE tag = 'inspection')
+"""
+
 TAGGED_UNMATCHED_KEYS_SQL = f"""
 WITH {_RECORDS}
 SELECT key, min(tag) AS tag, count(*) AS records FROM r GROUP BY key HAVING count(DISTINCT tag) = 1

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
@@ -24,13 +24,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists at ``path``."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Run ``write(staging)`` and move the staging folder to ``path`` on success."""
-    fs, target = _fs_path(spark, path)
+    fs, target = fs_path(spark, path)
     if fs.exists(target):
         raise FileExistsError(f"output folder already exists: {path}")
     parent = target.getParent()

@@ -3,7 +3,8 @@
 Each run reads the lines it has not processed before, counts their tokens
 and merges the counts into the stored table; the keys of the lines it
 processed are recorded in the same commit.  A line delivered again, or a
-run repeated after a failure, therefore never counts twice.
+run repeated after a failure, therefore never counts twice.  A table's files
+are recorded as well, and files read by an earlier run are not read again.
 
 Layout under the store folder (see :class:`BatchStore`): run ``r`` writes
 ``counts`` (the full merged table after the run) and ``processed`` (the
@@ -22,6 +23,7 @@ from textloom.sources.lines import LINE_KEY, distinct_lines
 from textloom.streaming.store import BatchStore
 
 COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
+FILE_SCHEMA = StructType([StructField("path", StringType())])
 KEY_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType())])
 
 
@@ -36,11 +38,22 @@ def stored_word_counts(spark: SparkSession, store_root: str) -> DataFrame:
     return counts.where(F.col("batch_id") == last).select("word", "n")
 
 
-def update_word_counts(lines: DataFrame, store_root: str) -> int:
+def update_from_table(spark: SparkSession, path: str, store_root: str) -> None:
+    """Merge the token counts of a Parquet line table's new files into the store.  Files never change once written."""
+    read = [r.path for r in BatchStore(spark, store_root).read("files", FILE_SCHEMA).collect()]
+    source = F.col("_metadata.file_path")
+    lines = spark.read.parquet(path).where(~source.isin(read) if read else F.lit(True))
+    files = lines.select(source.alias("path")).distinct()
+    if not files.isEmpty():
+        update_word_counts(lines, store_root, {"files": files})
+
+
+def update_word_counts(lines: DataFrame, store_root: str, records: dict[str, DataFrame] | None = None) -> int:
     """Merge the token counts of not-yet-processed lines into the store.
 
     Returns the number of the committed run.  The merge is a full outer join
-    of the stored counts with the new ones on ``word``.
+    of the stored counts with the new ones on ``word``.  Tables in ``records``
+    are committed with them.
     """
     spark = lines.sparkSession
     store = BatchStore(spark, store_root)
@@ -51,5 +64,5 @@ def update_word_counts(lines: DataFrame, store_root: str) -> int:
     delta = word_count(fresh).withColumnRenamed("n", "added")
     merged = (stored_word_counts(spark, store_root).join(delta, "word", "full_outer")
               .select("word", (F.coalesce("n", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("long").alias("n")))
-    store.write_batch(run, {"counts": merged, "processed": fresh.select(*LINE_KEY)})
+    store.write_batch(run, {"counts": merged, "processed": fresh.select(*LINE_KEY), **(records or {})})
     return run

@@ -3,8 +3,9 @@
 A streaming query may run the same micro-batch more than once: after a
 crash, Spark replays every batch its checkpoint has not marked done.  The
 store makes replays harmless.  Each batch writes its datasets into a folder
-unique to the attempt (``<name>/batch=<id>/attempt=<uuid>``) and then writes
-one small commit record into ``_commits/batch=<id>``.  Readers take only
+unique to the attempt (``<name>/batch=<id>/attempt=<uuid>``) and then creates
+one empty file, ``_commits/<id>-<uuid>``.  Its name is the whole record, and a
+file is there or not, so a crash can't leave half a commit.  Readers take only
 committed attempts, and a batch that already has a commit record is not
 written again.  Several datasets written in one call commit together.
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textloom.sinks import path_exists
+from textloom.sinks import fs_path, path_exists
 
 COMMITS = "_commits"
 
@@ -32,11 +33,8 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commit_path(self, batch_id: int) -> str:
-        return f"{self.root}/{COMMITS}/batch={batch_id}"
-
     def is_committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self._commit_path(batch_id)}/_SUCCESS")
+        return batch_id in dict(self.committed())
 
     def write_batch(self, batch_id: int, frames: dict[str, DataFrame]) -> bool:
         """Write ``frames`` for ``batch_id`` unless it is already committed.
@@ -48,17 +46,19 @@ class BatchStore:
         attempt = uuid.uuid4().hex
         for name, df in frames.items():
             df.write.parquet(f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
-        marker = self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"),
-                                            F.lit(attempt).alias("attempt"))
-        marker.coalesce(1).write.parquet(self._commit_path(batch_id))
+        fs, record = fs_path(self.spark, f"{self.root}/{COMMITS}/{batch_id}-{attempt}")
+        fs.mkdirs(record.getParent())
+        if not fs.createNewFile(record):
+            raise FileExistsError(f"could not commit batch {batch_id}")
         return True
 
     def committed(self) -> list[tuple[int, str]]:
-        """(batch id, attempt) of every committed batch, one small row each."""
-        if not path_exists(self.spark, f"{self.root}/{COMMITS}"):
+        """(batch id, attempt) of every committed batch, from the names of the commit records."""
+        fs, folder = fs_path(self.spark, f"{self.root}/{COMMITS}")
+        if not fs.exists(folder):
             return []
-        rows = self.spark.read.parquet(f"{self.root}/{COMMITS}").select("batch_id", "attempt").collect()
-        return sorted((int(r.batch_id), r.attempt) for r in rows)
+        names = [status.getPath().getName().split("-") for status in fs.listStatus(folder)]
+        return sorted((int(name[0]), name[1]) for name in names if len(name) == 2)
 
     def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         """Committed rows of dataset ``name`` with a ``batch_id`` column;
