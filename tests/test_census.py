@@ -79,3 +79,12 @@ def test_strict_means_check_every_height(spark):
 def test_tallest_trees_break_ties_by_line(spark):
     found = census.tallest_trees_per_species(line_table(spark, {"b": TREES, "a": TREES}), k=3).where("species = 'Quercus'")
     assert [tuple(r)[1:] for r in found.orderBy("rank").collect()] == [(1, 15, "a", 2), (2, 15, "b", 2), (3, 10, "a", 1)]
+
+
+def test_district_report_merges_spellings(spark):
+    # Made-up records: two spellings of one species, a tie and a height that is no number.
+    rows = ["1;a;Acer rubrum;b;North;d;10", "2;a;acer  Rubrum ;b;North;d;-25", "3;a;Tilia;b;North;d;4",
+            "4;a;Ulmus;b;South;d;3", "5;a;Fagus;b;South;d;8", "6;a;Fagus;b;South;d;tall", "7;a;;b;;d;1"]
+    found = census.district_tree_report(line_table(spark, {"t": rows}))
+    assert sorted(map(tuple, found.collect())) == [
+        ("", 1, 1, "", 1, 1, 1), ("North", 3, 2, "acer rubrum", 2, -3, 10), ("South", 2, 2, "fagus", 1, 5, 8)]

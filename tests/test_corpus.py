@@ -117,3 +117,17 @@ def test_distinct_estimates_on_small_and_empty_input(spark):
     assert (est.distinct_tokens, est.distinct_words) == (8.0, 7.0)
     none = estimates.approx_distinct_words(lines(spark).where("false")).first()
     assert (none.distinct_tokens, none.distinct_words) == (0.0, 0.0)
+
+
+def test_file_keywords_leave_out_words_of_all_files(spark):
+    table = line_table(spark, {"a": ["oak elm oak the", "ash"], "b": ["the fir"], "c": ["the elm"], "d": ["The 1"]})
+    found = corpus.file_keywords(table, k=2).orderBy("file_name", "rank")
+    assert [tuple(r) for r in found.collect()] == [
+        ("a", 1, "oak", 2, 1, 2.772589), ("a", 2, "ash", 1, 1, 1.386294), ("b", 1, "fir", 1, 1, 1.386294),
+        ("c", 1, "elm", 1, 2, 0.693147)]
+
+
+def test_collocations_stay_within_lines(spark):
+    found = corpus.word_collocations(line_table(spark, {"a": ["la la, la", "le-la", "", "le"], "b": ["La le"]}))
+    assert {(r.first, r.second): (r.n, r.lift) for r in found.collect()} == {
+        ("la", "la"): (2, 2 * 4 / (3 * 3)), ("le", "la"): (1, 4 / 3), ("la", "le"): (1, 4 / 3)}

@@ -29,3 +29,9 @@ def test_document_lines(spark):
     docs = spark.createDataFrame([(1, "k v\r\nnospace\nx y z\n"), (2, None), (3, "")], "doc_id long, text string")
     got = {(r.doc_id, r.offset): r.text for r in documents.documents_describe_lines(docs).collect()}
     assert got == {(1, 0): "key:k and value: v", (1, 13): "key:x and value: y z"}
+
+
+def test_catalogue_takes_the_last_value_of_a_key(spark):
+    lines = line_table(spark, {"a": ["title;A", "year;1;2\r", "title;", "Title;C"], "b": ["nosep"], "c": ["note; x "]})
+    found = keyvalue.metadata_records(lines.union(lines), ("title", "year", "note"))
+    assert sorted(map(tuple, found.collect())) == [("a", "", "1;2", None), ("b", None, None, None), ("c", None, None, " x ")]

@@ -23,6 +23,7 @@ from textloom.sources.lines import read_lines
 
 TABLE = "census_lines"
 SPECIES_FIELD = 2
+DISTRICT_FIELD = 4
 HEIGHT_FIELD = 6
 MIN_FIELDS_COUNT = 3
 MIN_FIELDS_MEAN = 7
@@ -135,6 +136,28 @@ def species_name_variants(lines: DataFrame, sep: str = ";") -> DataFrame:
     return grouped.where(F.size("variants") >= 2)
 
 
+def district_tree_report(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """``(district, trees, species, top_species, top_trees, mean_height, max_height)`` over valid heights.
+
+    Spellings of a species count together; of equally common species the
+    first by code point is the top one.  Trees are counted per district and
+    species first, so a large district gathers one row per species.
+    """
+    rec = records(lines, sep).where(F.col("n_fields") >= MIN_FIELDS_MEAN)
+    raw = field("fields", HEIGHT_FIELD)
+    trees = rec.where(is_int32(raw)).select(
+        field("fields", DISTRICT_FIELD).alias("district"),
+        species_normal_form(field("fields", SPECIES_FIELD)).alias("species"), raw.try_cast("int").alias("height"))
+    per_species = trees.groupBy("district", "species").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("height").alias("total"), F.max("height").alias("highest"))
+    top = F.min(F.struct((-F.col("n")).alias("fewer"), "species"))
+    return per_species.groupBy("district").agg(
+        F.sum("n").alias("trees"), F.count(F.lit(1)).alias("species"), top.alias("top"),
+        F.sum("total").alias("total"), F.max("highest").alias("max_height")).select(
+        "district", "trees", "species", F.col("top.species").alias("top_species"), (-F.col("top.fewer")).alias("top_trees"),
+        F.call_function("div", "total", "trees").alias("mean_height"), "max_height")
+
+
 def height_quantiles_per_species(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``(species, n, p50, p90)``: exact count and approximate quantiles of valid heights.
 
@@ -203,6 +226,10 @@ def species_name_variants_query(spark, tables_dir):
     return species_name_variants(_lines(spark, tables_dir))
 
 
+def district_tree_report_query(spark, tables_dir):
+    return district_tree_report(_lines(spark, tables_dir))
+
+
 def approx_height_quantiles_per_species_query(spark, tables_dir):
     return height_quantiles_per_species(_lines(spark, tables_dir))
 
@@ -222,6 +249,9 @@ _FIELDS_COLLAPSED = """recs AS (
 
 _VALID = "(regexp_full_match(f[7], '[+-]?[0-9]+') AND TRY_CAST(f[7] AS INTEGER) IS NOT NULL)"
 
+_NORMAL_FORM = """lower(regexp_replace(regexp_replace({}, '^[ \\t\\x{{a0}}\\x{{feff}}]+|[ \\t\\x{{a0}}\\x{{feff}}]+$', '', 'g'),
+                                  '[ \\t\\x{{a0}}]+', ' ', 'g'))"""
+
 TREES_PER_SPECIES_SQL = f"""
 WITH {_FIELDS}
 SELECT f[3] AS species, count(*) AS n FROM recs WHERE len(f) >= 3 GROUP BY 1
@@ -285,8 +315,18 @@ FROM recs GROUP BY file_name
 SPECIES_NAME_VARIANTS_SQL = f"""
 WITH {_FIELDS},
 s AS (SELECT f[3] AS raw, count(*) AS records FROM recs WHERE len(f) >= 3 GROUP BY 1),
-n AS (SELECT lower(regexp_replace(regexp_replace(raw, '^[ \\t\\x{{a0}}\\x{{feff}}]+|[ \\t\\x{{a0}}\\x{{feff}}]+$', '', 'g'),
-                                  '[ \\t\\x{{a0}}]+', ' ', 'g')) AS normalized, raw, records FROM s)
+n AS (SELECT {_NORMAL_FORM.format("raw")} AS normalized, raw, records FROM s)
 SELECT normalized, list_sort(list(raw)) AS variants, CAST(sum(records) AS BIGINT) AS records
 FROM n GROUP BY normalized HAVING count(*) >= 2
 """
+
+DISTRICT_TREE_REPORT_SQL = f"""
+WITH {_FIELDS},
+t AS (SELECT f[5] AS district, {_NORMAL_FORM.format("f[3]")} AS species, CAST(f[7] AS INTEGER) AS height
+      FROM recs WHERE len(f) >= 7 AND {_VALID}),
+s AS (SELECT district, species, count(*) AS n FROM t GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY district ORDER BY n DESC, species) AS place FROM s)
+SELECT t.district, count(*) AS trees, count(DISTINCT t.species) AS species, any_value(r.species) AS top_species,
+       any_value(r.n) AS top_trees, CAST(sum(CAST(height AS BIGINT)) // count(*) AS BIGINT) AS mean_height, max(height) AS max_height
+FROM t JOIN r ON t.district = r.district AND r.place = 1 GROUP BY t.district
+"""

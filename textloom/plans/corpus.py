@@ -142,6 +142,37 @@ def word_first_seen(lines: DataFrame) -> DataFrame:
                    F.lit(0)).cast("long").alias("files_at_first"))
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(file_name, rank, word, n, files, score)``: the k words that most set each file apart.
+
+    ``score`` is ``n * ln(number of files / files with the word)``, rounded
+    to 6 decimals; words with score 0 are left out and ties go by the word.
+    """
+    per_file = word_count_per_file(lines)
+    # Counting by a condition on n keeps both uses of the counts alike, so Spark makes them once.
+    spread = per_file.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("files"))
+    total = lines.select(F.count_distinct("file_name")).scalar()
+    scored = per_file.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(total / F.col("files")), 6))
+    order = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return (scored.where("score > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("file_name", "rank", "word", "n", "files", "score"))
+
+
+def word_collocations(lines: DataFrame) -> DataFrame:
+    """``(first, second, n, lift)``: neighbouring normalized words of a line, in reading order.
+
+    ``lift`` is how many times more often the pair occurs than if words
+    followed each other at random.
+    """
+    found = lines.select(normalized_words("line").alias("w")).where(F.size("w") > 1)
+    neighbours = F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second"))
+    pairs = found.select(F.inline(neighbours)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    starts, ends = (pairs.groupBy(side).agg(F.sum("n").cast("double").alias(f"n_{side}")) for side in ("first", "second"))
+    total = pairs.select(F.sum("n").cast("double")).scalar()
+    return pairs.join(starts, "first").join(ends, "second").select(
+        "first", "second", "n", (F.col("n") * total / (F.col("n_first") * F.col("n_second"))).alias("lift"))
+
+
 def corpus_tokens(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, position, token)``: every token with its place.
 
@@ -305,6 +336,14 @@ def word_first_seen_query(spark, tables_dir):
     return word_first_seen(_delivered(spark, tables_dir))
 
 
+def file_keywords_query(spark, tables_dir):
+    return file_keywords(_lines(spark, tables_dir))
+
+
+def word_collocations_query(spark, tables_dir):
+    return word_collocations(_lines(spark, tables_dir))
+
+
 def corpus_tokens_query(spark, tables_dir):
     return corpus_tokens(_lines(spark, tables_dir))
 
@@ -394,6 +433,24 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word,
 FROM c ORDER BY n DESC, word LIMIT 100
 """
 
+FILE_KEYWORDS_SQL = f"""
+WITH {_DISTINCT_LINES}, {_WORDS}, c AS (SELECT file_name, word, count(*) AS n FROM wrds GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS files FROM c GROUP BY 1),
+s AS (SELECT file_name, word, n, files, round(n * ln((SELECT count(DISTINCT file_name) FROM lines) / files), 6) AS score FROM c JOIN d USING (word)),
+r AS (SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, files, score
+      FROM s WHERE score > 0)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH {_DISTINCT_LINES}, w AS (SELECT regexp_extract_all(lower(line), '[a-z]+') AS w FROM lines),
+p AS (SELECT w[i] AS first, w[i + 1] AS second FROM (SELECT w, unnest(range(1, len(w))) AS i FROM w)),
+c AS (SELECT first, second, count(*) AS n FROM p GROUP BY 1, 2)
+SELECT first, second, n, CAST(n AS DOUBLE) * CAST(sum(n) OVER () AS DOUBLE)
+       / (CAST(sum(n) OVER (PARTITION BY first) AS DOUBLE) * CAST(sum(n) OVER (PARTITION BY second) AS DOUBLE)) AS lift
+FROM c
+"""
+
 CORPUS_TOKEN_TOTALS_SQL = f"""
 WITH {_DISTINCT_LINES}, {_TOKENS}, {_WORDS}
 SELECT (SELECT count(*) FROM lines) AS lines,

@@ -21,6 +21,7 @@ from textloom.operators.offsets import with_byte_offsets
 from textloom.sources.lines import read_lines, read_table
 
 TABLE = "kv_lines"
+CATALOGUE_KEYS = ("title", "lang", "year", "source", "size", "tags", "id", "note")
 
 
 def key_values(lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -60,6 +61,18 @@ def kv_values_per_key(lines: DataFrame, sep: str = ";") -> DataFrame:
     return distinct_set_by_key(key_values(lines, sep), "key", "value", "values")
 
 
+def metadata_records(lines: DataFrame, keys: tuple[str, ...] = CATALOGUE_KEYS, sep: str = ";") -> DataFrame:
+    """``(file_name, <one column per key>)``: a record for every file.
+
+    The last line of a file with a key gives its value, even an empty one; a
+    key the file lacks is null.  Repeated deliveries of a line change nothing.
+    """
+    pieces = lines.select("file_name", "line_no", split_key_value("line", sep).alias("_kv"))
+    value, key = F.get("_kv", 1), F.get("_kv", 0)
+    place = {k: F.when(value.isNotNull() & (key == k), F.col("line_no")) for k in keys}
+    return pieces.groupBy("file_name").agg(*[F.max_by(value, place[k]).alias(k) for k in keys])
+
+
 def _lines(spark, tables_dir):
     return read_lines(spark, tables_dir, TABLE)
 
@@ -84,6 +97,10 @@ def kv_values_per_key_query(spark, tables_dir):
     return kv_values_per_key(_lines(spark, tables_dir))
 
 
+def metadata_records_query(spark, tables_dir):
+    return metadata_records(read_table(spark, tables_dir, TABLE))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _KV = """l AS (SELECT DISTINCT file_name, line_no, line FROM kv_lines),
@@ -118,3 +135,10 @@ KV_VALUES_PER_KEY_SQL = f"""
 WITH {_KV}
 SELECT key, list_sort(list(DISTINCT value)) AS "values" FROM kv GROUP BY key
 """
+
+METADATA_RECORDS_SQL = """
+WITH l AS (SELECT DISTINCT file_name, line_no, regexp_replace(line, '\\r$', '') AS s FROM kv_lines),
+kv AS (SELECT file_name, line_no, CASE WHEN strpos(s, ';') > 0 THEN s[1:strpos(s, ';') - 1] END AS key, s[strpos(s, ';') + 1:] AS value FROM l)
+SELECT file_name, """ + ", ".join(f"arg_max(value, line_no) FILTER (WHERE key = '{k}') AS {k}" for k in CATALOGUE_KEYS) + """
+FROM kv GROUP BY file_name
+"""
