@@ -128,3 +128,17 @@ def test_line_numbers_survive_small_splits(spark, scratch):
     line_of = {(f, n): line for f, n, line in want}
     got_offsets = sorted((os.path.basename(r.file_name), r.offset, r.line) for r in located)
     assert got_offsets == sorted((f, pos, line_of[(f, n)]) for f, n, pos in offsets)
+
+
+@pytest.mark.parametrize("job, line, want", [
+    ("district_tree_report", "1;a;Acer;b;North;d;7", ("North", 1, 1, "acer", 1, 7, 7)),
+    ("word_collocations", "Le chien", ("le", "chien", 1, 1.0)),
+    ("metadata_records", "title;A", ("A", *[None] * 7)),
+])
+def test_report_tables_from_text_files(spark, scratch, job, line, want):
+    folder, out = os.path.join(scratch, "texts"), os.path.join(scratch, "out")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write(line + "\n")
+    jobs.JOBS[job](spark, folder, out, fmt="text")
+    assert [tuple(r) for r in spark.read.parquet(out).drop("file_name").collect()] == [want]

@@ -71,11 +71,6 @@ def strip_cr(text) -> Column:
     return F.when(t.endswith("\r"), t.substr(F.lit(1), F.length(t) - 1)).otherwise(t)
 
 
-def byte_length(text) -> Column:
-    """UTF-8 length of the text in bytes."""
-    return F.octet_length(_col(text))
-
-
 def format_set(members) -> Column:
     """Render a set as '{a, b}'."""
     return F.concat(F.lit("{"), F.array_join(_col(members), ", "), F.lit("}"))

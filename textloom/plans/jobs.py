@@ -11,7 +11,6 @@ job (for example a strict job meeting an invalid record) leaves nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textloom.functions.text import format_pair_bag, format_set
 from textloom.plans import census, corpus, keyvalue, registry
@@ -97,6 +96,26 @@ def key_value_table(spark, src, out, fmt="parquet", sep=";"):
     write_table(keyvalue.key_value_table(load_lines(spark, src, fmt), sep), out)
 
 
+def district_tree_report(spark, src, out, fmt="parquet", sep=";"):
+    """Table with a row per district: trees, species, the commonest one and heights."""
+    write_table(census.district_tree_report(load_lines(spark, src, fmt), sep), out)
+
+
+def file_keywords(spark, src, out, fmt="parquet"):
+    """Table ``(file_name, rank, word, n, files, score)``."""
+    write_table(corpus.file_keywords(load_lines(spark, src, fmt)), out)
+
+
+def word_collocations(spark, src, out, fmt="parquet"):
+    """Table ``(first, second, n, lift)``."""
+    write_table(corpus.word_collocations(load_lines(spark, src, fmt)), out)
+
+
+def metadata_records(spark, src, out, fmt="parquet", sep=";"):
+    """Catalogue table with a row per file and a column per known key."""
+    write_table(keyvalue.metadata_records(load_lines(spark, src, fmt), sep=sep), out)
+
+
 def write_both(clean, out, rejects, rejects_out):
     """Write two tables, or neither where one of the folders exists."""
     for path in (out, rejects_out):
@@ -136,12 +155,11 @@ JOBS = {
     "describe_key_values": describe_key_values,
     "corpus_tokens": corpus_tokens,
     "key_value_table": key_value_table,
+    "district_tree_report": district_tree_report,
+    "file_keywords": file_keywords,
+    "word_collocations": word_collocations,
+    "metadata_records": metadata_records,
     "parse_census_records": parse_census_records,
     "parse_tagged_records": parse_tagged_records,
     "export_text_files": export_files,
 }
-
-
-def first_column_order(df: DataFrame) -> DataFrame:
-    """Rows sorted by their first column, as the text sinks write them."""
-    return df.orderBy(F.col(df.columns[0]))
