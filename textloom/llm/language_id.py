@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from textloom.sources.lines import read_table
 
 DIMENSIONS = 1024
-#: Characters encoded together, so that memory does not grow with the texts' number.
-BLOCK_CHARS = 1_000_000
+#: Characters and texts encoded together, and different runs whose vectors are held at once.
+#: With them, memory grows neither with the number of texts nor with the letters of a script.
+BLOCK_CHARS, BLOCK_TEXTS, BLOCK_RUNS = 1_000_000, 1000, 8192
 
 
 @cache
@@ -36,25 +37,36 @@ def letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng(code).choice(np.array([-1, 1], np.int8), DIMENSIONS)
 
 
+def bind(runs: np.ndarray) -> np.ndarray:
+    """One vector for each run of three letters, given as a number of 21 bits a letter."""
+    bound = np.ones((len(runs), DIMENSIONS), np.int8)
+    for place, shift in enumerate((42, 21, 0)):
+        which, letters = pd.factorize((runs >> shift) & 0x1FFFFF)
+        bound *= np.stack([np.roll(letter_vector(int(c)), 2 - place) for c in letters])[which]
+    return bound
+
+
 def encode(texts: list[str]) -> np.ndarray:
     """One vector for each text, zero where it has no letter."""
     lengths = [len(t) + 2 for t in texts]
     codes = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     codes[~_letters()[codes]] = 0
     row = np.repeat(np.arange(len(texts)), lengths)
-    kept = (codes != 0) | (np.roll(codes, 1) != 0)
+    kept = (codes != 0) | (np.roll(codes, 1) != 0) | (np.diff(row, prepend=-1) != 0)
     codes, row = codes[kept], row[kept]
     # A run that reaches into the next text holds the gaps of both in its middle, which no run of one text has.
     runs = (codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:]
     inside = (row[:-2] == row[2:]) & (codes[1:-1] != 0)
     found, distinct = pd.factorize(runs[inside])
-    bound = np.ones((len(distinct), DIMENSIONS), np.int8)
-    for place, shift in enumerate((42, 21, 0)):
-        which, letters = pd.factorize((distinct >> shift) & 0x1FFFFF)
-        if len(letters):
-            bound *= np.stack([np.roll(letter_vector(int(c)), 2 - place) for c in letters])[which]
-    counts = np.bincount(row[:-2][inside] * len(distinct) + found, minlength=len(texts) * len(distinct))
-    return counts.reshape(len(texts), len(distinct)).astype(np.float32) @ bound.astype(np.float32)
+    order = np.argsort(found, kind="stable")
+    found, row = found[order], row[:-2][inside][order]
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(distinct), BLOCK_RUNS):
+        part = distinct[first:first + BLOCK_RUNS]
+        own = slice(*np.searchsorted(found, (first, first + len(part))))
+        counts = np.bincount(row[own] * len(part) + found[own] - first, minlength=len(texts) * len(part))
+        vectors += counts.reshape(len(texts), len(part)).astype(np.float32) @ bind(part).astype(np.float32)
+    return vectors
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
@@ -62,7 +74,7 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
     for text in texts.cast(pa.binary()):
         block.append((text.as_py() or b"").decode("utf-8", "replace").lower())
         size += len(block[-1])
-        if size >= BLOCK_CHARS:
+        if size >= BLOCK_CHARS or len(block) == BLOCK_TEXTS:
             yield block
             block, size = [], 0
     if block:

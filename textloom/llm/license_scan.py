@@ -3,8 +3,8 @@
 Runs of words of every text are looked up in the license templates.  A hit at
 word ``p`` of a text and word ``t`` of a template votes for the diagonal
 ``p - t``.  Votes on one diagonal are a literal copy; neighbouring diagonals
-are joined, since words may have been added or left out.  A span counts if
-enough of its template was seen.
+are joined, since words may have been added or left out.  A span is verified
+by the share of its template that it holds: runs seen twice count once.
 """
 
 from __future__ import annotations
@@ -69,7 +69,8 @@ def find_spans(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]
 
     text = ["doc_id", "digest", "template"]
     diagonals = hits.distinct().groupBy(*text, "label", "phrase", "length", "n_runs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("start"), F.max("place").alias("last"))
+        F.count("*").alias("votes"), F.min("place").alias("start"), F.max("place").alias("last"),
+        F.collect_set(F.when(~F.col("phrase"), F.col("at"))).alias("seen"))
     exact = diagonals.where("phrase and votes = n_runs").select(
         "doc_id", "digest", "label", "phrase", "start", (F.col("start") + F.col("length") - 1).alias("end"), F.lit(1.0).alias("coverage"))
     in_order = Window.partitionBy(*text).orderBy("diagonal")
@@ -77,10 +78,10 @@ def find_spans(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]
               .withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1, -10 ** 9).over(in_order) > SHIFT).cast("int"))
               .withColumn("span", F.sum("new").over(in_order))
               .groupBy(*text, "label", "phrase", "n_runs", "span")
-              .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("last").alias("last")))
-    return exact.unionByName(merged.where(F.col("votes") >= F.col("n_runs") * least).select(
+              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("held"), F.min("start").alias("start"), F.max("last").alias("last")))
+    return exact.unionByName(merged.where(F.col("held") >= F.col("n_runs") * least).select(
         "doc_id", "digest", "label", "phrase", "start", (F.col("last") + NOTICE_RUN - 1).alias("end"),
-        F.least(F.lit(1.0), F.col("votes") / F.col("n_runs")).alias("coverage")))
+        (F.col("held") / F.col("n_runs")).alias("coverage")))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, least: float = 0.5,
