@@ -31,6 +31,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Run ``write(staging)`` and move the staging folder to ``path`` on success."""
     fs, target = fs_path(spark, path)
+    # With its file system named, tasks that write by other means than Spark's reach the same place.
+    target = fs.makeQualified(target)
     if fs.exists(target):
         raise FileExistsError(f"output folder already exists: {path}")
     parent = target.getParent()
