@@ -2,9 +2,11 @@
 
 List entries are dated: each adds or removes a domain or a path.  They become
 intervals in which a pattern is listed, and captures are joined with the
-intervals that hold the moment of their fetch.  Intervals are cut at fixed
-periods, so that a capture meets only those of its own period, and a pattern
-that matches a large part of all captures is spread over the periods.
+intervals that hold the moment of their fetch.  Time is cut into periods, which
+are dealt to a fixed number of groups in turn.  A capture meets only the
+intervals of its own group, so a pattern that matches a large part of all
+captures is spread over the groups, and no interval is copied more often than
+there are groups, however long it holds.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD_DAYS = 30
+PERIOD_DAYS, GROUPS = 30, 16
 
 
 def url_patterns(url: Column) -> Column:
@@ -58,12 +60,12 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url", t
         return F.floor(F.unix_timestamp(moment) / (PERIOD_DAYS * 86400))
 
     distinct = captures.select(F.col(url_col).alias("_url"), F.col(time_col).cast("timestamp").alias("_time")).dropna().distinct()
-    first, last = captures.agg(F.min(F.col(time_col).cast("timestamp")), F.max(F.col(time_col).cast("timestamp"))).first()
-    begin, end = (period(F.lit(moment).cast("timestamp")) for moment in (first, last))
-    starts, stops = F.greatest(period(F.col("listed_from")), begin), F.least(F.coalesce(period(F.col("listed_to")), end), end)
-    pieces = listed_intervals(entries).where(starts <= stops).withColumn("period", F.explode(F.sequence(starts, stops)))
-    asked = distinct.withColumn("period", period(F.col("_time"))).withColumn("pattern", F.explode(url_patterns(F.col("_url"))))
-    found = (asked.join(pieces, ["pattern", "period"])
+    first = period(F.col("listed_from"))
+    last = F.least(F.coalesce(period(F.col("listed_to")), first + GROUPS - 1), first + GROUPS - 1)
+    pieces = listed_intervals(entries).withColumn("period", F.explode(F.sequence(first, last))).withColumn("group", F.pmod("period", F.lit(GROUPS)))
+    asked = (distinct.withColumn("group", F.pmod(period(F.col("_time")), F.lit(GROUPS)))
+             .withColumn("pattern", F.explode(url_patterns(F.col("_url")))))
+    found = (asked.join(pieces, ["pattern", "group"])
              .where((F.col("_time") >= F.col("listed_from")) & (F.col("listed_to").isNull() | (F.col("_time") < F.col("listed_to"))))
              .groupBy("_url", "_time").agg(F.max(F.struct(F.length("pattern"), "pattern"))["pattern"].alias("_pattern")))
     return (captures.join(found, (F.col(url_col) == F.col("_url")) & (F.col(time_col).cast("timestamp") == F.col("_time")), "left")
