@@ -58,13 +58,13 @@ def encode(texts: list[str]) -> np.ndarray:
     runs = (codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:]
     inside = (row[:-2] == row[2:]) & (codes[1:-1] != 0)
     found, distinct = pd.factorize(runs[inside])
-    order = np.argsort(found, kind="stable")
-    found, row = found[order], row[:-2][inside][order]
+    block = (found // BLOCK_RUNS).astype(np.uint16)  # numpy sorts such short numbers in linear time
+    order, ends = np.argsort(block, kind="stable"), np.cumsum(np.bincount(block))
+    row = row[:-2][inside]
     vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for first in range(0, len(distinct), BLOCK_RUNS):
-        part = distinct[first:first + BLOCK_RUNS]
-        own = slice(*np.searchsorted(found, (first, first + len(part))))
-        counts = np.bincount(row[own] * len(part) + found[own] - first, minlength=len(texts) * len(part))
+    for i, end in enumerate(ends):
+        part, own = distinct[i * BLOCK_RUNS:(i + 1) * BLOCK_RUNS], order[ends[i - 1] if i else 0:end]
+        counts = np.bincount(row[own] * len(part) + found[own] - i * BLOCK_RUNS, minlength=len(texts) * len(part))
         vectors += counts.reshape(len(texts), len(part)).astype(np.float32) @ bind(part).astype(np.float32)
     return vectors
 
