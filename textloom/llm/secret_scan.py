@@ -1,7 +1,8 @@
 """Find credentials in texts, with a random forest to drop look-alikes.
 
-Every long run of letters and digits is a candidate.  A forest trained on
-labelled findings tells keys and passwords from checksums, identifiers and
+Candidates are long runs of letters and digits, runs with an issuer's prefix,
+passwords in URLs, and whatever is assigned to a name such as ``password``,
+however short or plain it is.  A forest trained on labelled findings tells keys and passwords from checksums, identifiers and
 placeholders by their length, the way their characters alternate, the
 dictionary words in them, where the text comes from and the words beside them.
 """
@@ -15,20 +16,34 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm.common import SPACED_WORD, matches, saved
+from textloom.llm.common import SPACED_WORD, let, matches, saved
 from textloom.sources.lines import read_table
 
-#: Sixteen or more characters that keys are made of, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}+"
+PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk_live_"
+#: Characters that keys are made of: sixteen or more with a digit among them, or any number after an issuer's prefix.
+RUN = rf"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{16,}}+|(?:{PREFIXES})[A-Za-z0-9+/_-]++)"
 #: Words that placeholders are made of.
 PLACEHOLDERS = "example|sample|test|dummy|changeme|your|insert|secret|password|token|key|here|foo|bar|xxxx|0000|1234"
-SECRET_WORDS = "secret|token|passw|pwd|credential|auth|bearer|api.?key|access.?key|private.?key"
+SECRET_WORDS = "secret|token|passw|passphrase|pwd|credential|auth(?!or)|bearer|api.?key|access.?key|private.?key"
+#: A name that holds such a word, up to the ``=`` or ``:`` after it, and the value: in quotes, or up to white space.
+NAME = rf"(?i:{SECRET_WORDS}|pass(?![a-z]))[A-Za-z0-9_.-]{{0,40}}+[\"'\]]{{0,2}}+[ \t]{{0,9}}+(?::=|=>|==?|:(?!//))[ \t]{{0,9}}+"
+ASSIGNED = NAME + r"""(?:"([^"\n]++)"|'([^'\n]++)'|["']?([^\s"'<>]*[^\s"'<>.,;:)\]}]))"""
+#: The password of a URL.
+IN_URL = r"://[^\s/:@]*+:([^\s/]+)@"
 OTHER_WORDS = "sha|md5|commit|digest|checksum|hash|uuid|guid|revision|card|isbn|invoice|order|phone"
-ISSUERS = "^(AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk_live_)"
+ISSUERS = f"^({PREFIXES})"
 SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/"
 REDACTED = "[SECRET]"
 
 
+def _inside(word: Column) -> Column:
+    """Candidates in a word: the assigned value, the password of a URL, and runs that are in neither."""
+    value = F.concat(*[F.regexp_extract(word, ASSIGNED, i) for i in (1, 2, 3)])
+    whole = F.filter(F.array(value, F.regexp_extract(word, IN_URL, 1)), lambda x: x != "")
+    return let(whole, lambda held: F.array_distinct(F.concat(held, F.filter(
+        matches(word, RUN), lambda run: ~F.exists(held, lambda x: F.contains(x, run))))))
+
+
 def candidates(texts: DataFrame, text_col: str, path_col: str | None) -> DataFrame:
     """Replace the text by one row per candidate: ``candidate``, ``before`` and ``after`` it, and ``path``."""
     text = F.col(text_col)
@@ -36,11 +51,14 @@ def candidates(texts: DataFrame, text_col: str, path_col: str | None) -> DataFra
     beside = F.transform(words, lambda w, i: F.struct(
         w.alias("word"), F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)).alias("before"),
         F.get(words, i + 1).alias("after")))
-    return (texts.where(text.rlike(CANDIDATE))
+    held = f"{RUN}|{ASSIGNED}|{IN_URL}"
+    # A name and its value are one word, with the spaces between and in them.
+    word = rf"[^\s]*?{ASSIGNED}[\"']?|{SPACED_WORD}"
+    return (texts.where(text.rlike(held))
             .withColumn("path", F.lower(F.coalesce(F.col(path_col).cast("string"), F.lit(""))) if path_col else F.lit(""))
-            .withColumn("_words", F.explode(F.array(matches(text, SPACED_WORD)))).drop(text_col)
-            .withColumn("_found", F.explode(F.filter(beside, lambda x: x["word"].rlike(CANDIDATE)))).drop("_words")
-            .withColumn("candidate", F.explode(matches(F.col("_found.word"), CANDIDATE)))
+            .withColumn("_words", F.explode(F.array(matches(text, word)))).drop(text_col)
+            .withColumn("_found", F.explode(F.filter(beside, lambda x: x["word"].rlike(held)))).drop("_words")
+            .withColumn("candidate", F.explode(_inside(F.col("_found.word"))))
             .withColumn("before", F.lower(F.concat_ws(" ", "_found.before", F.call_function("substring_index", F.col("_found.word"), F.col("candidate"), F.lit(1)))))
             .withColumn("after", F.lower(F.coalesce("_found.after", F.lit("")))).drop("_found"))
 
@@ -59,6 +77,8 @@ def measures() -> dict[str, Column]:
     return {
         "size": F.least(size, F.lit(200)).cast("double"),
         "digits": share("[0-9]"), "capitals": share("[A-Z]"), "marks": share("[+/_-]"), "beyond_hex": share("[g-zG-Z]"),
+        "other_marks": share("[^A-Za-z0-9+/_-]"), "code": has("candidate", r"[$%{(<\[]|\*\*|\.[a-z]"),
+        "equals": has("before", r"=[ \t\"']*$"), "in_url": has("before", r"://[^\s/:@]*:$"),
         "turns": share("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"),
         "repeats": share(r"(.)(?=\1)"),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(c), PLACEHOLDERS, "")) / size,
@@ -81,6 +101,7 @@ def starter_findings(spark: SparkSession, copies: int = 100) -> DataFrame:
     capitals = F.substring(F.regexp_replace(F.upper(F.concat(mixed, F.base64(F.unhex(lower)))), "[^A-Z2-7]", ""), 1, 16)
     digits = F.substring(F.regexp_replace(F.concat(F.sha2(seed, 512), F.sha2(lower, 512)), "[a-f]", ""), 1, 16)
     word = F.translate(F.substring(lower, 1, 14), "0123456789", "ghiklmnoru")
+    short, capital = F.substring(word, 1, 6), F.upper(F.substring(word, 7, 1))
     lit = F.lit
     kinds = [
         (True, "src/app", F.concat(lit('the token = "'), lower, lit('" of'))),
@@ -90,6 +111,26 @@ def starter_findings(spark: SparkSession, copies: int = 100) -> DataFrame:
         (True, "src/app", F.concat(lit("uses AKIA"), capitals)),
         (True, "src/app", F.concat(lit("secret access key "), mixed, lit(" and"))),
         (True, "src/app", F.concat(lit("export ghp_"), F.substring(F.regexp_replace(mixed, "[+/]", "a"), 1, 36), lit(" now"))),
+        (True, "web/page", F.concat(lit("this was AKIA"), F.translate(capitals, "234567", "QWERTY"), lit(" for"))),
+        (True, "src/app", F.concat(lit("set password="), capital, short, F.substring(digits, 1, 2), lit("&"), F.substring(digits, 3, 1), lit(" in"))),
+        (True, "web/page", F.concat(lit("with password: "), short, F.substring(digits, 1, 4), F.substring(word, 8, 2), lit(" on"))),
+        (True, "web/page", F.concat(lit("the password: "), capital, short, F.substring(digits, 1, 1), lit("! and"))),
+        (True, "src/app", F.concat(lit("DB_PWD="), F.substring(mixed, 1, 8), lit(" run"))),
+        (True, "src/app", F.concat(lit("password="), F.substring(word, 1, 9), lit(" user"))),
+        (True, "src/app", F.concat(lit('passphrase = "'), short, lit(" "), F.substring(word, 7, 5), lit(" "), F.substring(word, 3, 7), lit('" for'))),
+        (True, "src/app", F.concat(lit("at postgres://app:"), F.substring(word, 1, 3), F.substring(digits, 1, 2), capital, F.substring(word, 8, 3), lit("@db/x now"))),
+        (True, "src/app", F.concat(lit("at https://me:"), F.substring(word, 1, 9), lit("@host now"))),
+        (False, "web/page", F.concat(lit("your password: "), F.substring(word, 1, 8), lit(" it"))),
+        (False, "web/page", F.concat(lit("the secret: "), F.substring(word, 1, 4), lit(" more"))),
+        (False, "web/page", F.concat(lit("The Token: "), capital, short, lit(" is"))),
+        (False, "src/app", F.concat(lit("max_tokens: "), F.substring(digits, 1, 4), lit(" and"))),
+        (False, "src/app", F.concat(lit("max_tokens="), F.substring(digits, 1, 4), lit(" and"))),
+        (False, "src/app", F.concat(lit("password=${"), F.upper(short), lit("_PASSWORD} in"))),
+        (False, "src/app", F.concat(lit("password="), short, lit(".get_"), F.substring(word, 8, 4), lit("() in"))),
+        (False, "src/app", F.concat(lit("password: "), F.repeat(lit("*"), 8), lit(" in"))),
+        (False, "src/app", F.concat(lit("password=changeme"), F.substring(digits, 1, 1), lit(" in"))),
+        (False, "src/app", F.concat(lit("at https://user:password@"), short, lit(" now"))),
+        (False, "web/page", F.concat(lit("the ASIA"), F.substring(capitals, 1, 3), lit(" market"))),
         (False, "src/app", F.concat(lit("see commit "), lower, lit(" for"))),
         (False, "web/page", F.concat(lit("checksum sha256: "), F.sha2(seed, 256), lit(" of"))),
         (False, "web/page", F.concat(lit("the page "), lower, lit(" of the"))),
@@ -133,9 +174,9 @@ def find_secrets(docs: DataFrame, forest: PipelineModel, id_col: str = "doc_id",
 
 def redact_secrets(docs: DataFrame, forest: PipelineModel, id_col: str = "doc_id", text_col: str = "text",
                    path_col: str | None = None) -> DataFrame:
-    """Replace every credential by ``[SECRET]``; all documents and columns stay."""
+    """Replace every credential by ``[SECRET]``, longer ones first; all documents and columns stay."""
     found = saved(find_secrets(docs, forest, id_col, text_col, path_col).groupBy(F.col("doc_id").alias("_id"))
-                  .agg(F.sort_array(F.collect_set("secret"), asc=False).alias("_secrets")), "secrets")
+                  .agg(F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), asc=False)["secret"].alias("_secrets")), "secrets")
     clean = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
     return (docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
             .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean)).drop("_id", "_secrets"))
