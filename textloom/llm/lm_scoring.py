@@ -1,8 +1,9 @@
-"""Score texts with a language model that mixes hashed-context predictors.
+"""Score texts with a language model that mixes predictors of several contexts.
 
 The model reads a text byte by byte and predicts each of a byte's eight bits.
-Predictors for the last one to four bytes look up, in a hashed table, how
-often the bit was 1 or 0 there.  A logistic mixer joins them with weights that
+Predictors for the last one to six bytes know how often the bit was 1 or 0
+there.  The counts are exact and grow with the training texts: they stay in a
+table, and runs of bytes are brought to them.  A logistic mixer joins them with weights that
 depend on the bit's place and on how long a context is known, and a last
 table corrects the mixed probability by what came of such predictions.
 Weights and corrections are learnt online, each step predicting before it
@@ -18,15 +19,21 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.llm.common import saved
 from textloom.sources.lines import read_table
 
-ORDERS = (1, 2, 3, 4)
-#: Entries of the hashed table of bit counts, and steps of the correction table.
-SLOTS, STEPS = 1 << 21, 33
+#: Lengths of the contexts.  Counts for up to ``SHORT`` bytes fit in every task.
+ORDERS, SHORT = (1, 2, 3, 4, 6), 2
+#: Steps of the correction table.
+STEPS = 33
+#: Every task holds the scores of up to 2 ** 21 frequent runs; those of all others are joined.
+RUN_BITS = 21
+#: Runs whose counts are looked up together.
+CHUNK = 100_000
 GATES = 8 * (len(ORDERS) + 1)
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 100_000
@@ -73,73 +80,89 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the four before it in its text, as one number, and where each text starts.
+    """Every byte with the six before it in its text, as one number, and where each text starts.
 
-    Four entries before each text are -1.
+    The nearest byte before comes first and the byte itself last, so runs with
+    a context in common are neighbours in order.  Six entries before each text are -1.
     """
     gap = max(ORDERS)
-    data = bytes(7 - gap) + b"".join([bytes(gap) + t for t in texts])
-    run = np.ndarray(len(data) - 7 + gap, ">u8", data + bytes(8), 0, (1,))[:len(data) - 7 + gap]
-    run = np.concatenate([np.full(gap, -1), (run.astype(np.int64) & (1 << 8 * (gap + 1)) - 1)[:len(data) - 7]])
+    data = b"".join([bytes(gap) + t for t in texts])
+    seen = np.ndarray(len(data) - gap, "<u8", data + bytes(8), 0, (1,)).astype(np.int64)
+    run = np.concatenate([np.full(gap, -1), (seen & (1 << 8 * gap) - 1) << 8 | seen >> 8 * gap & 255])
     first = np.cumsum([0] + [len(t) + gap for t in texts])[:-1]
     for step in range(gap):
         run[first + step] = -1
     return run, first
 
 
-def table_slots(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each run's last byte: slots by bit and order, and the bits."""
-    byte, places = run & 255, np.arange(8)
-    node = (1 << places) | (byte[:, None] >> (8 - places))
-    context = np.stack([(run >> 8) & ((1 << 8 * order) - 1) | order << 40 for order in ORDERS], axis=1)
-    mixed = (context[:, None, :] * 256 + node[:, :, None]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - 21)).astype(np.int64), (byte[:, None] >> (7 - places)) & 1
+def shortened(run: np.ndarray, order: int) -> np.ndarray:
+    """Runs with only the nearest ``order`` bytes before the last one."""
+    return run >> 8 * (max(ORDERS) - order + 1) << 8 | run & 255
+
+
+def run_places(run: np.ndarray, bits: int) -> np.ndarray:
+    """Where a table of ``2 ** bits`` frequent runs may hold each run."""
+    return ((run.astype(np.uint64) * np.uint64(HASH_BASE)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and the running sum of their counts."""
+    order = np.argsort(keys, kind="stable")
+    return keys[order], np.append(0.0, np.cumsum(n[order]))
+
+
+def count_sights(run: np.ndarray, n: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How often the first 0 to 8 bits of each run's last byte came after its contexts: by run, order and bits.
+
+    ``run`` and ``n`` hold all training runs that share three bytes of context
+    with one of them; ``short`` has the sums for shorter contexts.
+    """
+    sights = np.empty((len(run), len(ORDERS), 9))
+    for i, order in enumerate(ORDERS):
+        cut = shortened(run, order)
+        keys, total = short[order - 1] if order <= SHORT else _summed(cut, n)
+        found, distinct = pd.factorize(cut)
+        for bits in range(9):
+            low = distinct >> 8 - bits << 8 - bits
+            came = total[np.searchsorted(keys, low + (1 << 8 - bits))] - total[np.searchsorted(keys, low)]
+            sights[:, i, bits] = came[found]
+    return sights
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
 
 
+def inputs(run: np.ndarray, sights: np.ndarray, leave_out: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Predictors' log-odds, gates and bits, a row for each bit.  ``leave_out`` takes one sight of the
+    byte itself from the counts, as if it was new."""
+    bits = ((run & 255)[:, None] >> 7 - np.arange(8)) & 1
+    sights = sights.transpose(0, 2, 1)
+    same, other = sights[:, 1:], sights[:, :-1] - sights[:, 1:]
+    if leave_out:
+        same = np.maximum(same - 1, 0)
+    odds = np.log((same + 0.2) / (other + 0.2)) * (2 * bits - 1)[:, :, None]
+    gate = np.arange(8) * (len(ORDERS) + 1) + (same + other > 1).sum(axis=2)
+    return np.concatenate([odds.reshape(-1, len(ORDERS)), np.full((bits.size, 1), 0.3)], axis=1), gate.ravel(), bits.ravel()
+
+
 @dataclass
 class ByteModel:
-    """Counts of zeros and ones by slot, mixing weights by gate, and corrections by gate and step."""
+    """Mixing weights by gate, and corrections by gate and step."""
 
-    counts: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
 
-    def score(self, run: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Log10 probabilities of runs; ``known`` and ``values`` hold some computed before, by hash."""
-        place = ((run.astype(np.uint64) * np.uint64(HASH_BASE)) >> np.uint64(64 - 20)).astype(np.int64)
-        missing = known[place] != run
-        found, distinct = pd.factorize(run[missing])
-        new = np.where(distinct < 0, 0, self.log10_probability(distinct))
-        scores = values[place]
-        scores[missing] = new[found]
-        known[place[missing]], values[place[missing]] = run[missing], new[found]
-        return scores
-
-    def inputs(self, run: np.ndarray, leave_out: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Predictors' log-odds, gates and bits, a row for each bit.  ``leave_out`` takes one sight of the
-        byte itself from the counts, as if it was new."""
-        slots, bits = table_slots(run)
-        zeros, ones = self.counts[slots, 0], self.counts[slots, 1]
-        if leave_out:
-            zeros, ones = np.maximum(zeros - 1 + bits[:, :, None], 0), np.maximum(ones - bits[:, :, None], 0)
-        odds = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
-        gate = np.arange(8) * (len(ORDERS) + 1) + (zeros + ones > 1).sum(axis=2)
-        return np.concatenate([odds.reshape(-1, len(ORDERS)), np.full((bits.size, 1), 0.3)], axis=1), gate.ravel(), bits.ravel()
-
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mixed probability of a 1, and the step of the correction table it falls in."""
         x = np.clip((odds * self.weights[gate]).sum(axis=1), -8, 8)
         return _squash(x), np.rint((x + 8) * (STEPS - 1) / 16).astype(np.int64)
 
-    def log10_probability(self, run: np.ndarray) -> np.ndarray:
+    def log10_probability(self, run: np.ndarray, sights: np.ndarray) -> np.ndarray:
         """Log10 of the probability of each run's last byte."""
         out = []
         for start in range(0, len(run), 20_000):
-            odds, gate, bits = self.inputs(run[start:start + 20_000])
+            odds, gate, bits = inputs(run[start:start + 20_000], sights[start:start + 20_000])
             p, step = self.mix(odds, gate)
             p = (p + self.corrections[gate, step]) / 2
             out.append(np.log10(np.where(bits == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1))
@@ -151,7 +174,7 @@ def _new_weights() -> np.ndarray:
 
 
 def count_corpus(docs: DataFrame, text_col: str) -> DataFrame:
-    """``(word, key, n)``: how often each hashed word (``word`` true) and each five-byte run occurs."""
+    """``(word, key, n)``: how often each hashed word (``word`` true) and each seven-byte run occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in _blocks(batch.column(0)):
@@ -166,31 +189,60 @@ def count_corpus(docs: DataFrame, text_col: str) -> DataFrame:
     return saved(counted.groupBy("word", "key").agg(F.sum("n").alias("n")), "corpus-counts")
 
 
-def learn_bytes(counted: DataFrame) -> ByteModel:
-    """Fit the byte model to the runs' counts.  Tasks learn weights from their own runs, which are then averaged."""
-    spark = counted.sparkSession
-    known = counted.where("not word").select("key", "n")
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs and their counts, cut only between runs that differ in the nearest three bytes."""
+    run, n, held, size, enough = np.empty(0, np.int64), np.empty(0, np.int64), [], 0, CHUNK
+    for batch in batches:
+        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        size += batch.num_rows
+        if size >= enough:
+            run, n = (np.concatenate(c) for c in zip(*held))
+            cut = np.searchsorted(run, run[-1] >> 32 << 32)
+            if cut:
+                yield run[:cut], n[:cut]
+            held, size = [(run[cut:], n[cut:])], len(run) - cut
+            enough = max(CHUNK, 2 * size)
+    if size:
+        yield tuple(np.concatenate(c) for c in zip(*held))
+
+
+def by_context(known: DataFrame) -> DataFrame:
+    """Runs and counts, those with the same nearest three bytes together and in order."""
+    return known.select("key", "n").repartition(F.shiftright("key", 32)).sortWithinPartitions("key")
+
+
+def short_contexts(known: DataFrame) -> Broadcast:
+    """Sums for contexts of one and two bytes, at most 2 ** 24 however much there is to learn from."""
+    cut = F.shiftleft(F.shiftright("key", 40), 8).bitwiseOR(F.col("key").bitwiseAND(F.lit(255)))
+    table = known.groupBy(cut.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    keys, n = table.column("key").to_numpy(), table.column("n").to_numpy()
+    return known.sparkSession.sparkContext.broadcast([_summed(keys >> 16 << 8 | keys & 255, n), _summed(keys, n)])
 
-    def to_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots, bits = table_slots(batch.column(0).to_numpy())
-            cells = (slots * 2 + bits[:, :, None]).ravel()
-            found, distinct = pd.factorize(cells)
-            n = np.bincount(found, np.repeat(batch.column(1).to_numpy(), 8 * len(ORDERS)), len(distinct))
-            yield pa.RecordBatch.from_pydict({"cell": distinct, "n": n})
 
-    cells = known.mapInArrow(to_slots, "cell long, n double").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
-    counts = np.zeros(SLOTS * 2, np.float32)
-    counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    shared = spark.sparkContext.broadcast(counts.reshape(SLOTS, 2))
+def run_scores(known: DataFrame, short: Broadcast, model: ByteModel, asked: DataFrame | None = None) -> DataFrame:
+    """``(key, n, place, value)``: log10 probabilities of the runs in ``asked``, or of all known ones."""
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, n in _chunks(batches):
+            sights = count_sights(run, n, short.value)
+            if asked_only:
+                run, n, sights = run[n == 0], n[n == 0], sights[n == 0]
+            yield pa.RecordBatch.from_pydict({"key": run, "n": n, "place": run_places(run, bits), "value": model.log10_probability(run, sights)})
 
+    asked_only, bits = asked is not None, RUN_BITS
+    rows = known.unionByName(asked.select("key", F.lit(0).cast("long").alias("n"))) if asked_only else known
+    return by_context(rows).mapInArrow(predict, "key long, n long, place long, value double")
+
+
+def learn_bytes(known: DataFrame, short: Broadcast) -> ByteModel:
+    """Fit the byte model to the runs' counts.  Tasks learn weights from their own runs, which are then averaged."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ByteModel(shared.value, _new_weights(), np.empty(0))
+        model, random = ByteModel(_new_weights(), np.empty(0)), np.random.default_rng(1)
         came, total = np.zeros(GATES * STEPS), np.zeros(GATES * STEPS)
-        for batch in batches:
-            run, n = batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(float)
+        for run, n in _chunks(batches):
+            sights, mixed = count_sights(run, n, short.value), random.permutation(len(run))
+            run, n, sights = run[mixed], n[mixed].astype(float), sights[mixed]
             for start in range(0, len(run), 512):
-                odds, gate, bits = model.inputs(run[start:start + 512], leave_out=True)
+                odds, gate, bits = inputs(run[start:start + 512], sights[start:start + 512], leave_out=True)
                 p, step = model.mix(odds, gate)
                 times = np.repeat(n[start:start + 512], 8)
                 came += np.bincount(gate * STEPS + step, times * bits, GATES * STEPS)
@@ -203,7 +255,7 @@ def learn_bytes(counted: DataFrame) -> ByteModel:
             "place": np.concatenate([np.arange(model.weights.size), np.arange(came.size), np.arange(total.size)]),
             "value": np.concatenate([model.weights.ravel() * total.sum(), came, total]), "n": np.full(model.weights.size + 2 * came.size, total.sum())})
 
-    parts = known.mapInArrow(learn, "part string, place long, value double, n double")
+    parts = by_context(known).mapInArrow(learn, "part string, place long, value double, n double")
     weights, came, total = _new_weights().ravel(), np.zeros(GATES * STEPS), np.zeros(GATES * STEPS)
     for part, place, value, n in parts.groupBy("part", "place").agg(F.sum("value"), F.sum("n")).collect():
         if part == "weight":
@@ -211,7 +263,7 @@ def learn_bytes(counted: DataFrame) -> ByteModel:
         else:
             (came if part == "came" else total)[place] = value
     expected = np.tile(_squash(np.linspace(-8, 8, STEPS)), GATES)
-    return ByteModel(shared, weights.reshape(GATES, -1), ((came + 20 * expected) / (total + 20)).reshape(GATES, STEPS))
+    return ByteModel(weights.reshape(GATES, -1), ((came + 20 * expected) / (total + 20)).reshape(GATES, STEPS))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
@@ -232,14 +284,20 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
     # The last entry only stops searches for larger keys.
     common = docs.sparkSession.sparkContext.broadcast(tuple(np.append(frequent.column(c).to_numpy(), last) for c, last in (("key", 2 ** 63 - 1), ("n", 0))))
-    learnt = learn_bytes(counted)
-
-    @F.arrow_udf("n_tokens long, n_known long, base_score double, rare array<long>, score double")
+    known = counted.where("not word").select("key", "n")
+    short = short_contexts(known)
+    model = learn_bytes(known, short)
+    top = run_scores(known, short, model).groupBy("place").agg(F.max_by(F.struct("key", "value"), F.struct("n", "key")).alias("top")).select("place", "top.*").toArrow()
+    bits = RUN_BITS
+    held_runs, held_values = np.full(1 << bits, -2), np.zeros(1 << bits)
+    held_runs[top.column("place").to_numpy()], held_values[top.column("place").to_numpy()] = top.column("key").to_numpy(), top.column("value").to_numpy()
+    frequent_runs = docs.sparkSession.sparkContext.broadcast((held_runs, held_values))
+
+    @F.arrow_udf("n_tokens long, n_known long, base_score double, rare array<long>, score double, rare_runs array<long>")
     def score(texts: pa.Array) -> pa.Array:
         keys, counts = common.value
-        model = ByteModel(learnt.counts.value, learnt.weights, learnt.corrections)
-        known, values = np.full(1 << 20, -2), np.zeros(1 << 20)
-        columns: list[list] = [[], [], [], [], []]
+        top_runs, top_values = frequent_runs.value
+        columns: list[list] = [[], [], [], [], [], []]
         for block in _blocks(texts):
             text, which, hashes = tokens(block)
             hashes, n = np.append(hashes, END), len(block)  # an end for each text
@@ -250,22 +308,29 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
             rare = np.flatnonzero(~held[which])
             rare = rare[np.argsort(text[rare], kind="stable")]
             run, first = runs(block)
+            place = run_places(run, bits)
+            known_run = top_runs[place] == run
+            other = ~known_run & (run >= 0)
             for column, found in zip(columns, (
                     np.bincount(text, minlength=n), np.bincount(text, held[which], n).astype(int), np.bincount(text, value[which], n),
                     np.split(hashes[which[rare]], np.cumsum(np.bincount(text[rare], minlength=n))[:-1]),
-                    np.add.reduceat(model.score(run, known, values), first))):
+                    np.add.reduceat(np.where(known_run, top_values[place], 0), first),
+                    np.split(run[other], np.cumsum(np.add.reduceat(other.astype(int), first))[:-1]))):
                 column.extend(found)
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.float64()]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.float64(), pa.list_(pa.int64())]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                          ["n_tokens", "n_known", "base_score", "rare", "score"])
+                                          ["n_tokens", "n_known", "base_score", "rare", "score", "rare_runs"])
 
     scored = saved(docs.withColumn("_scores", score(F.col(text_col))).drop(text_col).withColumn("_row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("_row", F.explode("_scores.rare").alias("key")).join(words, "key", "left")
     added = rare.groupBy("_row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(below))).alias("_base"), F.count("n").alias("_known"))
-    return scored.join(added, "_row", "left").withColumns({
+    rare_runs = scored.select("_row", F.explode("_scores.rare_runs").alias("key"))
+    values = run_scores(known, short, model, rare_runs.select("key").distinct()).select("key", "value")
+    more = rare_runs.join(values, "key").groupBy("_row").agg(F.sum("value").alias("_more"))
+    return scored.join(added, "_row", "left").join(more, "_row", "left").withColumns({
         "n_tokens": F.col("_scores.n_tokens"), "n_known": F.col("_scores.n_known") + F.coalesce("_known", F.lit(0)),
         "train_tokens": F.lit(train_tokens).cast("long"), "base_score": F.col("_scores.base_score") + F.coalesce("_base", F.lit(0.0)),
-        "score": F.col("_scores.score")}).drop("_scores", "_row", "_base", "_known")
+        "score": F.col("_scores.score") + F.coalesce("_more", F.lit(0.0))}).drop("_scores", "_row", "_base", "_known", "_more")
 
 
 def document_scores_query(spark: SparkSession, tables_dir: str) -> DataFrame:
