@@ -4,11 +4,18 @@ Runs of words of every text are looked up in the license templates.  A hit at
 word ``p`` of a text and word ``t`` of a template votes for the diagonal
 ``p - t``.  Votes on one diagonal are a literal copy; neighbouring diagonals
 are joined, since words may have been added or left out.  A span is verified
-by the share of its template that it holds: runs seen twice count once.
+by the share of its template that it holds: runs seen twice count once.  Words
+marked with ``*`` in a template tell it from its variants and must be there.
+
+Templates are the paragraphs of whole license texts, short notices, and the
+names of the Creative Commons licenses.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +33,38 @@ NOTICES = {
     "this program is free software you can redistribute it and or modify it": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by nc 4 0": "cc-by-nc",
     "this is free and unencumbered software released into the public domain": "public-domain",
 }
+#: Words from which a paragraph of a license counts by itself.
+PARAGRAPH = 12
+#: Parts of Creative Commons licenses, by short and by long name.
+VARIANTS = {"by": ["attribution"], "by sa": ["attribution sharealike", "attribution share alike"],
+            "by nc": ["attribution noncommercial", "attribution non commercial"],
+            "by nd": ["attribution noderivatives", "attribution noderivs", "attribution no derivatives"],
+            "by nc sa": ["attribution noncommercial sharealike", "attribution non commercial share alike"],
+            "by nc nd": ["attribution noncommercial noderivatives", "attribution noncommercial noderivs", "attribution non commercial no derivatives"]}
+
+
+def license_texts() -> dict[str, str]:
+    """Paragraphs of the license texts beside this module, with the label that the file's name starts with."""
+    found = {}
+    for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        label = "public-domain" if path.stem == "public-domain" else path.stem.split("-")[0]
+        for paragraph in re.split(r"\n\s*\n|\n(?=\s*[0-9]+\. )", path.read_text("utf-8")):
+            words = re.findall(WORD + r"\*?", paragraph.lower())
+            if len(words) >= PARAGRAPH:
+                found[" ".join(words)] = label
+    return found
+
+
+def creative_commons() -> dict[str, str]:
+    """Names of all variants and versions; every word counts."""
+    return {" ".join(f"{word}*" for word in f"{start} {name} {version}".split()): "cc-" + short.replace(" ", "-")
+            for short, long in VARIANTS.items() for version in ("1 0", "2 0", "2 5", "3 0", "4 0")
+            for start, name in [("cc", short), ("licenses", short), *(("commons", name) for name in long)]}
+
+
+NOTICES |= license_texts() | creative_commons()
 #: Words hashed together: short runs for phrases, longer ones for notices.
 PHRASE_RUN, NOTICE_RUN = 2, 4
 #: Words by which a copy may be shifted and still be the same span.
@@ -43,16 +77,20 @@ def lowered(text: Column) -> Column:
 
 
 def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """``(run, template, at, label, phrase, n_runs, length)`` for every run of words of every template."""
+    """``(run, template, at, label, phrase, n_runs, length, needed)`` for every run of words of every template."""
     rows = [(i, text, label, text in phrases, len(text.split()), PHRASE_RUN if text in phrases else NOTICE_RUN)
             for i, (text, label) in enumerate([*phrases.items(), *notices.items()])]
     if sum(row[4] for row in rows) > 100_000:
         raise ValueError("templates of more than 100,000 words in all")
     table = spark.createDataFrame(rows, "template int, text string, label string, phrase boolean, length int, size int")
-    words = F.split("text", " ")
+    marked = F.split("text", " ")
+    words = F.split(F.replace("text", F.lit("*"), F.lit("")), " ")
+    # Places of the runs that hold a marked word.
+    needed = F.when(F.contains("text", F.lit("*")), F.filter(F.sequence(F.lit(0), F.col("length") - F.col("size")), lambda at: F.exists(
+        F.slice(marked, at + 1, F.col("size")), lambda word: F.endswith(word, F.lit("*"))))).otherwise(F.array().cast("array<int>"))
     hashed = F.when(F.col("phrase"), windows(words, PHRASE_RUN)).otherwise(windows(words, NOTICE_RUN))
     return table.select("template", "label", "phrase", "length", (F.col("length") - F.col("size") + 1).alias("n_runs"),
-                        F.posexplode(hashed).alias("at", "run"))
+                        needed.alias("needed"), F.posexplode(hashed).alias("at", "run"))
 
 
 def find_spans(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str], least: float) -> DataFrame:
@@ -68,7 +106,7 @@ def find_spans(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]
     hits = saved(hits.withColumn("place", F.when(F.col("phrase"), F.col("place")).otherwise(F.col("place") - short).cast("long")), "license-hits")
 
     text = ["doc_id", "digest", "template"]
-    diagonals = hits.distinct().groupBy(*text, "label", "phrase", "length", "n_runs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
+    diagonals = hits.distinct().groupBy(*text, "label", "phrase", "length", "n_runs", "needed", (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.count("*").alias("votes"), F.min("place").alias("start"), F.max("place").alias("last"),
         F.collect_set(F.when(~F.col("phrase"), F.col("at"))).alias("seen"))
     exact = diagonals.where("phrase and votes = n_runs").select(
@@ -77,8 +115,9 @@ def find_spans(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]
     merged = (diagonals.where("not phrase")
               .withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1, -10 ** 9).over(in_order) > SHIFT).cast("int"))
               .withColumn("span", F.sum("new").over(in_order))
-              .groupBy(*text, "label", "phrase", "n_runs", "span")
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("held"), F.min("start").alias("start"), F.max("last").alias("last")))
+              .groupBy(*text, "label", "phrase", "n_runs", "needed", "span")
+              .agg(F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"), F.min("start").alias("start"), F.max("last").alias("last"))
+              .withColumn("held", F.size("seen")).where(F.size(F.array_except("needed", "seen")) == 0))
     return exact.unionByName(merged.where(F.col("held") >= F.col("n_runs") * least).select(
         "doc_id", "digest", "label", "phrase", "start", (F.col("last") + NOTICE_RUN - 1).alias("end"),
         (F.col("held") / F.col("n_runs")).alias("coverage")))
