@@ -1,8 +1,7 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints.
 
-A fingerprint is two 32-bit segments.  To find fingerprints that differ in a
-few bits, each segment is looked up with every small change of its bits while
-the other keeps its value.  Two fingerprints at distance d meet in a table
+To find fingerprints that differ in a few bits, each whole fingerprint is looked
+up with every small change of its bits; there is no index of segments.  Two fingerprints at distance d meet in a table
 entry that is at most d / 2 bits from either, so a lookup finds every pair.
 """
 
