@@ -43,12 +43,11 @@ def test_strict_failure_leaves_no_output(spark, scratch):
     assert [f for f in os.listdir(scratch) if "staging" in f] == []
 
 
-def test_bag_and_set_rendering(spark, scratch):
+def test_anagrams_as_counts_and_sets(spark, scratch):
     src = os.path.join(scratch, "lines")
     line_table(spark, {"f": ["chien niche niche chine"]}).write.parquet(src)
-    jobs.anagram_bags(spark, src, os.path.join(scratch, "bags"))
-    assert read_text(os.path.join(scratch, "bags")) == \
-        "cehin\t{(cehin,chien),(cehin,chine),(cehin,niche),(cehin,niche)}\n"
+    jobs.anagram_word_counts(spark, src, os.path.join(scratch, "words"))
+    assert read_text(os.path.join(scratch, "words")) == "cehin\tchien\t1\ncehin\tchine\t1\ncehin\tniche\t2\n"
     jobs.anagram_sets(spark, src, os.path.join(scratch, "sets"))
     assert read_text(os.path.join(scratch, "sets")) == "cehin\t{chien, chine, niche}\n"
 

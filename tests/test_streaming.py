@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from conftest import line_table
 from textloom.plans import census, corpus, keyvalue, registry
 from textloom.streaming import jobs, queries
-from textloom.streaming.incremental import stored_word_counts, update_from_table, update_word_counts
-from textloom.streaming.store import BatchStore
+from textloom.streaming.batches import read_batches, write_batch
+from textloom.streaming.incremental import last_run, stored_word_counts, update_from_table, update_word_counts
 
 
 # Deliveries below are made-up lines; a later delivery repeats earlier lines on purpose.
@@ -17,12 +17,33 @@ def deliver(spark, inbox, i, files):
     line_table(spark, files).write.parquet(os.path.join(inbox, f"d{i:03d}"))
 
 
-def test_store_commits_each_batch_once(spark, scratch):
-    store = BatchStore(spark, scratch)
-    df = spark.range(3).withColumnRenamed("id", "n")
-    assert store.write_batch(0, {"x": df}) is True
-    assert store.write_batch(0, {"x": df}) is False
-    assert store.read("x", df.schema).count() == 3
+def test_a_batch_is_written_once_and_whole(spark, scratch):
+    df, table = spark.range(3).withColumnRenamed("id", "n"), os.path.join(scratch, "table")
+    assert read_batches(spark, table, df.schema).count() == 0
+    write_batch(df, table, 0)
+    write_batch(df, table, 0)
+    # What a crash leaves behind: a batch that was being written.
+    df.write.parquet(f"{table}/_staging-lost")
+    write_batch(df, table, 1)
+    assert Counter(r.batch for r in read_batches(spark, table, df.schema).collect()) == {0: 3, 1: 3}
+    assert {r.batch for r in read_batches(spark, table, df.schema, before=1).collect()} == {0}
+
+
+def test_a_tagged_join_completes_a_half_written_batch(spark, scratch):
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    deliver(spark, inbox, 0, {"r": ["A;1;a", "B;1;b"]})
+
+    def run(checkpoint):
+        jobs.start_tagged_join(jobs.line_stream(spark, inbox + "/*", 1), out, os.path.join(scratch, checkpoint)).awaitTermination()
+
+    run("first")
+    # The pairs of batch 0 were written, its records were not, and Spark runs it again.
+    os.rename(f"{out}/records", os.path.join(scratch, "lost"))
+    run("again")
+    deliver(spark, inbox, 1, {"s": ["C;1;c"]})
+    run("again")
+    assert sorted(tuple(r) for r in jobs.read_tagged_join(spark, out).collect()) == [
+        ("1", "A: a", "B: b"), ("1", "A: a", "C: c"), ("1", "B: b", "C: c")]
 
 
 def test_word_count_stream_resumes_and_ignores_redelivery(spark, scratch):
@@ -121,18 +142,17 @@ def test_incremental_runs_count_each_line_once(spark, scratch):
     assert got == {"x": 1, "y": 2, "z": 1}
 
 
-def test_a_half_made_batch_is_done_again(spark, scratch):
+def test_a_half_made_run_is_done_again(spark, scratch):
     table, store = os.path.join(scratch, "lines"), os.path.join(scratch, "store")
     line_table(spark, {"a": ["x y"]}).write.parquet(table)
     update_from_table(spark, table, store)
-    # What a crash leaves behind: data of an attempt, and a commit folder that never got its record.
-    spark.range(3).withColumnRenamed("id", "n").write.parquet(f"{store}/counts/batch=1/attempt=lost")
-    os.makedirs(f"{store}/_commits/batch=1")
+    # What a crash leaves behind: counts of a run that recorded no lines.
+    spark.createDataFrame([("x", 7)], "word string, n long").write.parquet(f"{store}/_staging-lost/counts")
     line_table(spark, {"b": ["y z"]}).write.mode("append").parquet(table)
     update_from_table(spark, table, store)
     update_from_table(spark, table, store)
     assert {r.word: r.n for r in stored_word_counts(spark, store).collect()} == {"x": 1, "y": 2, "z": 1}
-    assert [batch for batch, _ in BatchStore(spark, store).committed()] == [0, 1]
+    assert last_run(spark, store) == 1
 
 
 @pytest.mark.parametrize("name, sql", [

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textloom.functions.text import format_pair_bag, format_set
+from textloom.functions.text import format_set
 from textloom.plans import census, corpus, keyvalue, registry
 from textloom.plans.export import export_text_files
 from textloom.sinks import path_exists, write_lines, write_table
@@ -44,10 +44,10 @@ def anagram_sets(spark, src, out, fmt="parquet"):
     write_lines(sets, out, "key", format_set("members"), order_by=["key"])
 
 
-def anagram_bags(spark, src, out, fmt="parquet"):
-    """Lines 'group<TAB>{(key,word),(key,word)}'."""
-    bags = corpus.anagram_bags(load_lines(spark, src, fmt))
-    write_lines(bags, out, "group", format_pair_bag("rows", "key", "word"), order_by=["group"])
+def anagram_word_counts(spark, src, out, fmt="parquet"):
+    """Lines 'key<TAB>word<TAB>n': anagrams stand together, with the occurrences of each word."""
+    counts = corpus.anagram_word_counts(load_lines(spark, src, fmt))
+    write_lines(counts, out, "key", "word", "n", order_by=["key", "word"])
 
 
 def trees_per_species(spark, src, out, fmt="parquet", sep=";"):
@@ -146,7 +146,7 @@ JOBS = {
     "word_count": word_count,
     "word_count_normalized": word_count_normalized,
     "anagram_sets": anagram_sets,
-    "anagram_bags": anagram_bags,
+    "anagram_word_counts": anagram_word_counts,
     "trees_per_species": trees_per_species,
     "mean_height_per_species": mean_height_per_species,
     "mean_height_per_species_strict": mean_height_per_species_strict,

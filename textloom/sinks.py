@@ -35,9 +35,8 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     target = fs.makeQualified(target)
     if fs.exists(target):
         raise FileExistsError(f"output folder already exists: {path}")
-    parent = target.getParent()
-    staging = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-        parent, f"_{target.getName()}.staging-{uuid.uuid4().hex}")
+    # Spark's readers skip names with "_", but not if they hold a "=" as partitions do.
+    staging = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_staging-{uuid.uuid4().hex}")
     try:
         write(staging.toString())
         if not fs.rename(staging, target):

@@ -9,12 +9,11 @@ much later, and blocks of a file may arrive days late, so:
   state store (use the RocksDB provider for large state), which is what
   "a re-delivered line counts once, however late" requires;
 * aggregations run without a watermark and in update mode: every
-  micro-batch emits the groups it changed, and the :class:`BatchStore`
-  changelog keeps them exactly once; the current table is the latest
-  version of each key;
+  micro-batch writes the groups it changed to a table partitioned by batch,
+  and the current table is the latest version of each key;
 * the tagged join and the offset-keyed key/value reformatting need all
-  earlier records, so they run per micro-batch against records kept in the
-  store (``foreachBatch``), with the same exactly-once commit.
+  earlier records, so they run per micro-batch against the records that
+  earlier batches wrote to such a table (``foreachBatch``).
 
 All queries resume from their checkpoint after a stop or a crash.
 """
@@ -33,7 +32,7 @@ from textloom.plans.corpus import tokens, words
 from textloom.plans.keyvalue import key_values
 from textloom.plans.registry import format_pairs, parse_tagged_records
 from textloom.sources.lines import LINE_KEY
-from textloom.streaming.store import BatchStore, latest_by_key
+from textloom.streaming.batches import latest_by_key, read_batches, write_batch
 
 LINE_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -105,11 +104,9 @@ def _start(writer, spark: SparkSession, available_now: bool, state_partitions: i
 
 def start_changelog(updates: DataFrame, store_root: str, checkpoint: str, available_now: bool = True,
                     query_name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Run an update-mode aggregation into an exactly-once changelog store."""
-    store = BatchStore(updates.sparkSession, store_root)
-
+    """Write the groups that each micro-batch changed to the table ``changes`` under ``store_root``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch_id, {"changes": batch})
+        write_batch(batch, f"{store_root}/changes", batch_id)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -119,8 +116,8 @@ def start_changelog(updates: DataFrame, store_root: str, checkpoint: str, availa
 
 
 def read_current(spark: SparkSession, store_root: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Current table of a changelog store: the latest version of each key."""
-    return latest_by_key(BatchStore(spark, store_root).read("changes", schema), keys).select(*schema.fieldNames())
+    """Current table of an aggregation: the latest version of each key."""
+    return latest_by_key(read_batches(spark, f"{store_root}/changes", schema), keys).select(*schema.fieldNames())
 
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType(), False)])
@@ -165,23 +162,22 @@ def start_tagged_join(stream: DataFrame, store_root: str, checkpoint: str, sep:
     """Pairwise tagged join over a line stream; each pair is appended once.
 
     A micro-batch joins its new records with each other and with the
-    records of the same keys stored by earlier batches; it then stores its
-    new records and its pairs under one commit.  Re-delivered lines are
+    records of the same keys stored by earlier batches, then stores its pairs
+    and its new records.  Both follow from the batch and earlier ones alone,
+    so a batch that is run again completes what it had begun.  Re-delivered lines are
     ignored: they are checked against stored lines of the same files only.
     """
     spark = stream.sparkSession
-    store = BatchStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(batch_id):
-            return
-        old = store.read("records", RECORD_SCHEMA, before=batch_id).drop("batch_id")
+        old = read_batches(spark, f"{store_root}/records", RECORD_SCHEMA, before=batch_id).drop("batch")
         lines = batch.select("file_name", "line_no", "line")
         new_lines = _new_rows(lines, _matching(old, lines, "file_name"))
         new = parse_tagged_records(new_lines, sep)
         partners = _matching(old, new, "key")
         pairs = tagged_pairs_with_new(new, partners, LINE_KEY)
-        store.write_batch(batch_id, {"records": new, "pairs": format_pairs(pairs)})
+        write_batch(format_pairs(pairs), f"{store_root}/pairs", batch_id)
+        write_batch(new, f"{store_root}/records", batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _start(writer, spark, available_now, state_partitions)
@@ -189,7 +185,7 @@ def start_tagged_join(stream: DataFrame, store_root: str, checkpoint: str, sep:
 
 def read_tagged_join(spark: SparkSession, store_root: str) -> DataFrame:
     """All pairs emitted so far: ``(key, left, right)``."""
-    return BatchStore(spark, store_root).read("pairs", PAIR_SCHEMA).select("key", "left", "right")
+    return read_batches(spark, f"{store_root}/pairs", PAIR_SCHEMA).select("key", "left", "right")
 
 
 def start_key_value_descriptions(stream: DataFrame, store_root: str, checkpoint: str, sep: str = ";",
@@ -202,12 +198,9 @@ def start_key_value_descriptions(stream: DataFrame, store_root: str, checkpoint:
     again; the current table keeps the latest version of each line.
     """
     spark = stream.sparkSession
-    store = BatchStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(batch_id):
-            return
-        old = store.read("lines", KV_LINE_SCHEMA, before=batch_id).drop("batch_id")
+        old = read_batches(spark, f"{store_root}/lines", KV_LINE_SCHEMA, before=batch_id).drop("batch")
         arrived = batch.select("file_name", "line_no", "line")
         same_files = _matching(old, arrived, "file_name")
         new = _new_rows(arrived, same_files)
@@ -215,7 +208,8 @@ def start_key_value_descriptions(stream: DataFrame, store_root: str, checkpoint:
         located = key_values(with_byte_offsets(lines), sep)
         described = located.select("file_name", "line_no", "offset",
                                    F.format_string("key:%s and value: %s", "key", "value").alias("text"))
-        store.write_batch(batch_id, {"lines": new, "changes": described})
+        write_batch(described, f"{store_root}/changes", batch_id)
+        write_batch(new, f"{store_root}/lines", batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _start(writer, spark, available_now, state_partitions)
@@ -223,7 +217,7 @@ def start_key_value_descriptions(stream: DataFrame, store_root: str, checkpoint:
 
 def read_key_value_descriptions(spark: SparkSession, store_root: str) -> DataFrame:
     """Current ``(file_name, offset, text)`` of every key/value line seen so far."""
-    current = latest_by_key(BatchStore(spark, store_root).read("changes", DESCRIBED_SCHEMA),
+    current = latest_by_key(read_batches(spark, f"{store_root}/changes", DESCRIBED_SCHEMA),
                             ["file_name", "line_no"])
     return current.select("file_name", "offset", "text")
 
