@@ -9,9 +9,9 @@ import duckdb
 import pytest
 
 from textloom.functions import sql as text_sql
-from textloom.plans import census, corpus, documents, estimates, export, keyvalue, registry
+from textloom.plans import census, corpus, documents, estimates, export, keyvalue, reading, registry
 
-MODULES = [corpus, census, registry, keyvalue, documents, export]
+MODULES = [corpus, census, registry, keyvalue, documents, export, reading]
 TABLES = ["corpus_lines", "census_lines", "tagged_lines", "kv_lines", "documents"]
 
 

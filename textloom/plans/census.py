@@ -24,7 +24,9 @@ from textloom.sources.lines import read_lines
 TABLE = "census_lines"
 SPECIES_FIELD = 2
 DISTRICT_FIELD = 4
+PLANTED_FIELD = 5
 HEIGHT_FIELD = 6
+STATUS_FIELD = 8
 MIN_FIELDS_COUNT = 3
 MIN_FIELDS_MEAN = 7
 
@@ -158,6 +160,39 @@ def district_tree_report(lines: DataFrame, sep: str = ";") -> DataFrame:
         F.call_function("div", "total", "trees").alias("mean_height"), "max_height")
 
 
+def planting_survival(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """``(species, decade, trees, lost, survival)``: trees planted per decade and how many are dead or removed.
+
+    Spellings of a species count together; records without a four-digit year are left out.
+    """
+    rec = records(lines, sep).where(field("fields", PLANTED_FIELD).rlike("\\A[0-9]{4}\\z"))
+    planted = rec.select(
+        species_normal_form(field("fields", SPECIES_FIELD)).alias("species"),
+        F.concat(F.substring(field("fields", PLANTED_FIELD), 1, 3), F.lit("0")).cast("int").alias("decade"),
+        F.coalesce(field("fields", STATUS_FIELD).isin("dead", "removed"), F.lit(False)).alias("is_lost"))
+    counted = planted.groupBy("species", "decade").agg(F.count(F.lit(1)).alias("trees"), F.count_if("is_lost").alias("lost"))
+    return counted.withColumn("survival", (F.col("trees") - F.col("lost")) / F.col("trees"))
+
+
+def suspect_tree_heights(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """``(file_name, line_no, species, height, low, high)``: trees far outside the usual heights of their species.
+
+    The usual range reaches one and a half times the distance between the
+    quartiles beyond them.  Quartiles come from a count of each different height,
+    so a common species gathers no more rows than it has heights.
+    """
+    trees = valid_heights(lines, sep).withColumn("species", species_normal_form(F.col("species")))
+
+    def quartile(share: float) -> F.Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY height)")
+
+    quartiles = trees.groupBy("species").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    beyond = 1.5 * (F.col("q3") - F.col("q1"))
+    limits = quartiles.select("species", (F.col("q1") - beyond).alias("low"), (F.col("q3") + beyond).alias("high"))
+    return (trees.join(limits, "species").where((F.col("height") < F.col("low")) | (F.col("height") > F.col("high")))
+            .select("file_name", "line_no", "species", "height", "low", "high"))
+
+
 def height_quantiles_per_species(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``(species, n, p50, p90)``: exact count and approximate quantiles of valid heights.
 
@@ -230,6 +265,14 @@ def district_tree_report_query(spark, tables_dir):
     return district_tree_report(_lines(spark, tables_dir))
 
 
+def planting_survival_query(spark, tables_dir):
+    return planting_survival(_lines(spark, tables_dir))
+
+
+def suspect_tree_heights_query(spark, tables_dir):
+    return suspect_tree_heights(_lines(spark, tables_dir))
+
+
 def approx_height_quantiles_per_species_query(spark, tables_dir):
     return height_quantiles_per_species(_lines(spark, tables_dir))
 
@@ -273,6 +316,22 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY species ORDER BY height DES
 SELECT species, rank, height, file_name, line_no FROM r WHERE rank <= 10
 """
 
+PLANTING_SURVIVAL_SQL = f"""
+WITH {_FIELDS},
+t AS (SELECT {_NORMAL_FORM.format("f[3]")} AS species, CAST(f[6] AS INTEGER) // 10 * 10 AS decade, coalesce(f[9] IN ('dead', 'removed'), false) AS lost
+      FROM recs WHERE regexp_full_match(f[6], '[0-9]{{4}}'))
+SELECT species, decade, count(*) AS trees, count(*) FILTER (lost) AS lost, (count(*) - count(*) FILTER (lost)) / count(*) AS survival FROM t GROUP BY 1, 2
+"""
+
+SUSPECT_TREE_HEIGHTS_SQL = f"""
+WITH {_FIELDS},
+t AS (SELECT file_name, line_no, {_NORMAL_FORM.format("f[3]")} AS species, CAST(f[7] AS INTEGER) AS height FROM recs WHERE len(f) >= 7 AND {_VALID}),
+o AS (SELECT species, list(height ORDER BY height) AS h FROM t GROUP BY 1),
+q AS (SELECT species, h[CAST(ceil(len(h) / 4) AS BIGINT)] AS q1, h[CAST(ceil(3 * len(h) / 4) AS BIGINT)] AS q3 FROM o),
+b AS (SELECT species, CAST(q1 - 1.5 * (q3 - q1) AS DOUBLE) AS low, CAST(q3 + 1.5 * (q3 - q1) AS DOUBLE) AS high FROM q)
+SELECT file_name, line_no, species, height, low, high FROM t JOIN b USING (species) WHERE height < low OR height > high
+"""
+
 MEAN_HEIGHT_PER_SPECIES_SQL = f"""
 WITH {_FIELDS}
 SELECT f[3] AS species, CAST(sum(CAST(f[7] AS BIGINT)) // count(*) AS BIGINT) AS mean

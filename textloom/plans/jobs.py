@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textloom.functions.text import format_set
-from textloom.plans import census, corpus, keyvalue, registry
+from textloom.plans import census, corpus, keyvalue, reading, registry
 from textloom.plans.export import export_text_files
 from textloom.sinks import path_exists, write_lines, write_table
 from textloom.sources.lines import distinct_lines, scan_line_table
@@ -111,6 +111,31 @@ def word_collocations(spark, src, out, fmt="parquet"):
     write_table(corpus.word_collocations(load_lines(spark, src, fmt)), out)
 
 
+def keyword_concordance(spark, src, out, fmt="parquet"):
+    """Table ``(file_name, line_no, position, word, before, after)``."""
+    write_table(reading.keyword_concordance(load_lines(spark, src, fmt)), out)
+
+
+def possible_misprints(spark, src, out, fmt="parquet"):
+    """Table of lines with a likely misprint and its suggested correction."""
+    write_table(reading.possible_misprints(load_lines(spark, src, fmt)), out)
+
+
+def planting_survival(spark, src, out, fmt="parquet", sep=";"):
+    """Table ``(species, decade, trees, lost, survival)``."""
+    write_table(census.planting_survival(load_lines(spark, src, fmt), sep), out)
+
+
+def suspect_tree_heights(spark, src, out, fmt="parquet", sep=";"):
+    """Table of trees with an unlikely height and the usual range of their species."""
+    write_table(census.suspect_tree_heights(load_lines(spark, src, fmt), sep), out)
+
+
+def owner_portfolios(spark, src, out, fmt="parquet", sep=";"):
+    """Table with a row per owner: keys held and what is recorded under them."""
+    write_table(registry.owner_portfolios(load_lines(spark, src, fmt), sep), out)
+
+
 def metadata_records(spark, src, out, fmt="parquet", sep=";"):
     """Catalogue table with a row per file and a column per known key."""
     write_table(keyvalue.metadata_records(load_lines(spark, src, fmt), sep=sep), out)
@@ -158,6 +183,11 @@ JOBS = {
     "district_tree_report": district_tree_report,
     "file_keywords": file_keywords,
     "word_collocations": word_collocations,
+    "keyword_concordance": keyword_concordance,
+    "possible_misprints": possible_misprints,
+    "planting_survival": planting_survival,
+    "suspect_tree_heights": suspect_tree_heights,
+    "owner_portfolios": owner_portfolios,
     "metadata_records": metadata_records,
     "parse_census_records": parse_census_records,
     "parse_tagged_records": parse_tagged_records,

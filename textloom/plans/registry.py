@@ -112,6 +112,24 @@ def permits_without_inspection(lines: DataFrame, sep: str = ";") -> DataFrame:
             .select("file_name", "line_no", "key", F.col("value").alias("permit")))
 
 
+def owner_portfolios(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """``(owner, keys, parcels, permits, inspections, open_permits)``: what is recorded under the keys of each owner.
+
+    ``open_permits`` are those whose key was never inspected.  Records are
+    counted per key before owners meet them, so a key with many records is
+    one row by then.  A key of several owners counts for each.
+    """
+    records = parse_tagged_records(lines, sep)
+    held = records.where(F.col("tag") == "owner").select(F.col("value").alias("owner"), "key").distinct()
+    kinds = {"parcels": "parcel", "permits": "permit", "inspections": "inspection"}
+    per_key = records.where(F.col("tag").isin(*kinds.values())).groupBy("key").agg(
+        *[F.count_if(F.col("tag") == tag).alias(name) for name, tag in kinds.items()])
+    open_permits = F.when(F.col("inspections") == 0, F.col("permits"))
+    sums = {**{name: F.col(name) for name in kinds}, "open_permits": open_permits}
+    return held.join(per_key, "key", "left").groupBy("owner").agg(
+        F.count(F.lit(1)).alias("keys"), *[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in sums.items()])
+
+
 def tagged_unmatched_keys(lines: DataFrame, sep: str = ";") -> DataFrame:
     """``(key, tag, records)`` for keys whose records all carry one tag."""
     counts = _tag_counts(parse_tagged_records(lines, sep))
@@ -176,6 +194,10 @@ def permits_without_inspection_query(spark, tables_dir):
     return permits_without_inspection(_lines(spark, tables_dir))
 
 
+def owner_portfolios_query(spark, tables_dir):
+    return owner_portfolios(_lines(spark, tables_dir))
+
+
 def tagged_join_fanout_query(spark, tables_dir):
     return tagged_join_fanout(_lines(spark, tables_dir))
 
@@ -241,6 +263,14 @@ SELECT file_name, line_no, key, value AS permit FROM r
 WHERE tag = 'permit' AND key NOT IN (SELECT key FROM r WHERE tag = 'inspection')
 """
 
+OWNER_PORTFOLIOS_SQL = f"""
+WITH {_RECORDS}, held AS (SELECT DISTINCT value AS owner, key FROM r WHERE tag = 'owner')
+SELECT owner, count(DISTINCT held.key) AS keys, count(*) FILTER (tag = 'parcel') AS parcels, count(*) FILTER (tag = 'permit') AS permits,
+       count(*) FILTER (tag = 'inspection') AS inspections,
+       count(*) FILTER (tag = 'permit' AND held.key NOT IN (SELECT key FROM r WHERE tag = 'inspection')) AS open_permits
+FROM held LEFT JOIN r USING (key) GROUP BY owner
+"""
+
 TAGGED_UNMATCHED_KEYS_SQL = f"""
 WITH {_RECORDS}
 SELECT key, min(tag) AS tag, count(*) AS records FROM r GROUP BY key HAVING count(DISTINCT tag) = 1
