@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pytest
 import xxhash
 from prose import no_docs, odd_docs, sentence
 
@@ -43,11 +44,41 @@ def test_near_duplicates_link_within_two_bits(spark, odd_docs, no_docs):
     assert simhash.near_duplicate_groups(odd_docs).count() == odd_docs.count()
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    # Rows 2 to 4 have no words and are copies of each other; rows without an id stay.
-    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 2, 5, 6, 7, None, None])
+    # Rows 2 to 4 and one without an id have no words and are copies of each other.
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 2, 5, 6, 7, None])
     assert simhash.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_no_text_is_lost_where_ids_repeat(spark):
+    a, b = sentence(0, 60, 3), sentence(5, 60, 7)
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b), (7, b)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()) == [(3, a), (5, b)]
+
+
+@pytest.mark.parametrize("crowd", [0, 2, 1000])
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
+def test_all_near_fingerprints_are_connected(spark, monkeypatch, crowd, max_bits):
+    monkeypatch.setattr(simhash, "CROWD", crowd)  # from all segments crowded to none
+    pick = Random(4)
+    prints = {0, -1}
+    for _ in range(12):
+        prints.add(pick.getrandbits(64) - (1 << 63))
+    for _ in range(60):
+        changed = pick.choice(sorted(prints)) % (1 << 64)
+        for _ in range(pick.randint(1, 4)):
+            changed ^= 1 << pick.randrange(64)
+        prints.add(changed - (1 << 64) * (changed >> 63))
+    want = {p: p for p in prints}
+    for _ in prints:
+        for a, b in combinations(prints, 2):
+            if ((a ^ b) % (1 << 64)).bit_count() <= max_bits:
+                want[a] = want[b] = min(want[a], want[b])
+    links = simhash.near_fingerprints(spark.createDataFrame([(p,) for p in prints], "print long"), max_bits)
+    assert all(((r.a ^ r.b) % (1 << 64)).bit_count() <= max_bits for r in links.collect())
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert {p: found.get(p, p) for p in prints} == want
+
+
 def test_label_model_trusts_rules_that_agree(spark):
     # Rules 0 and 1 see the same bad texts; rule 2 votes against every third text, whatever it is.
     rows = [(0, 0, i % 3 and 1) if i % 5 == 0 else (1, 1, i % 3 and 1) for i in range(600)]

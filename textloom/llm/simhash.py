@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-To find fingerprints that differ in a few bits, each whole fingerprint is looked
-up with every small change of its bits; there is no index of segments.  Two fingerprints at distance d meet in a table
-entry that is at most d / 2 bits from either, so a lookup finds every pair.
+A fingerprint is cut into two segments of 32 bits.  Two fingerprints that
+differ in up to three bits differ in one bit at most in one of the segments.
+So every segment is looked up in a table of all segments, as it is and with
+each bit changed, and what is found there is compared in full.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from textloom.llm.common import saved
 from textloom.llm.components import connected_components
 from textloom.sources.lines import read_table
 
+#: Fingerprints with a segment in common that are compared with each other.
+CROWD = 30
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -61,55 +64,96 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text)
 
 
-def small_changes(bits: int) -> list[int]:
-    """All signed 64-bit masks with at most ``bits`` bits set."""
+def changes(value: Column, bits: int) -> Column:
+    """All numbers that differ from a 64-bit one in at most ``bits`` bits."""
     masks = [sum(1 << b for b in chosen) for n in range(bits + 1) for chosen in combinations(range(64), n)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    return F.array(*[value.bitwiseXOR(F.lit(m - (1 << 64) if m >> 63 else m)) for m in masks])
+
+
+def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all fingerprints at most ``max_bits`` (up to three) bits apart.
+
+    ``prints`` has each fingerprint (``print``) once.  Near copies of one text
+    share their segments.  Where more than ``CROWD`` fingerprints have the
+    same one, comparing all of them would take the square of their number.
+    They are looked up by both segments together instead, with few bits
+    changed: all that meet there are near enough to hang on one of them.
+    """
+    if max_bits > 3:
+        raise ValueError("at most three bits")
+
+    def segment(number: int) -> Column:
+        return F.shiftrightunsigned("print", 32 * number).bitwiseAND(F.lit((1 << 32) - 1))
+
+    def keyed(values) -> DataFrame:
+        """One row for each of a fingerprint's values in either segment."""
+        both = F.array(*[F.struct(F.lit(number).alias("segment"), values(segment(number)).alias("values")) for number in (0, 1)])
+        return prints.select("print", F.explode(both).alias("s")).select("print", "s.segment", F.explode("s.values").alias("value"))
+
+    table = keyed(F.array)
+    # Of two segments that differ in one bit, the one without it finds the other.
+    asked = keyed(lambda value: F.array_distinct(F.array(value, *[value.bitwiseOR(F.lit(1 << b)) for b in range(32)])))
+    crowds = saved(table.groupBy("segment", "value").count().where(F.col("count") > CROWD).drop("count"), "crowded-segments")
+    found = (asked.join(table.join(crowds, ["segment", "value"], "left_anti").withColumnRenamed("print", "other"), ["segment", "value"])
+             .where((F.col("print") != F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits))
+             .select(F.col("print").alias("a"), F.col("other").alias("b")))
+
+    crowded = asked.join(crowds, ["segment", "value"], "left_semi").select("print").distinct()
+    near, far = max_bits // 2, max_bits - max_bits // 2
+    met = crowded.select("print", F.explode(changes(F.col("print"), far)).alias("entry"))
+    is_near = F.bit_count(F.col("print").bitwiseXOR(F.col("entry"))) <= near
+    hub = F.min(F.when(is_near, F.col("print"))).over(Window.partitionBy("entry"))
+    return found.union(met.withColumn("hub", hub).where(F.col("print") != F.col("hub")).select("print", "hub"))
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Each row's id, text hash and fingerprint; and each fingerprint's group, with the smallest id in it."""
+    rows = saved(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                             fingerprint(F.col(text_col), shingle_words).alias("print")), "prints")
+    distinct = saved(rows.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-prints")
+    linked = saved(connected_components(near_fingerprints(distinct.select("print"), max_bits))
+                   .join(distinct, F.col("node") == F.col("print")).select("node", "component", "first_id"), "linked-prints")
+    first = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labels = distinct.join(linked.drop("first_id").join(first, "component"), F.col("print") == F.col("node"), "left").select(
+        "print", F.coalesce("component", "print").alias("group"), F.when(F.col("node").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return rows, labels
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row of ``docs``.
 
-    Documents whose fingerprints differ in at most ``max_bits`` bits (an even
-    number) are linked; ``component_id`` is the smallest id reachable.  Equal
-    fingerprints are compared once, and an entry holds few different ones,
-    so large groups of copies cost no more than others.  Rows with equal ids
-    are one document.  Rows whose id is null take part in no link but that to
-    equal fingerprints; their component is null if no other row has theirs.
+    Documents whose fingerprints differ in at most ``max_bits`` bits are
+    linked; ``component_id`` is the smallest id reachable, or null if no row
+    of the group has one.  Equal fingerprints are compared once, so large
+    groups of copies cost no more than others.  Rows with equal ids but different texts are
+    different documents.  An empty table gives an empty result.
     """
-    if max_bits % 2:
-        raise ValueError("max_bits must be even")
-    prints = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")), "prints")
-    distinct = prints.groupBy("print").agg(F.min("id").alias("first_id"))
-    entries = distinct.where("first_id is not null").select(
-        "first_id", "print", F.explode(F.array(*[F.col("print").bitwiseXOR(F.lit(m)) for m in small_changes(max_bits // 2)])).alias("entry"))
-    entry = Window.partitionBy("entry")
-    met = F.min(F.struct("first_id", "print")).over(entry)
-    links = (entries.withColumn("met", met)
-             .where((F.col("first_id") != F.col("met.first_id"))
-                    & (F.bit_count(F.col("print").bitwiseXOR(F.col("met.print"))) <= max_bits))
-             .select(F.col("first_id").alias("a"), F.col("met.first_id").alias("b")))
-    components = connected_components(links)
-    labelled = distinct.join(components, F.col("first_id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "first_id").alias("component_id"))
-    return prints.join(labelled, "print").select(
+    rows, labels = _groups(docs, shingle_words, max_bits, id_col, text_col)
+    return rows.join(labels, "print").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep one document of every group of near duplicates: that with the smallest id.
+    """Keep one row of every group of near duplicates: that with the smallest id.
 
-    One row of each id stays.  Rows without an id can't be told apart and all stay.
+    Texts are told apart by id and text, so one that shares its id with
+    another text stays if no copy of it does.  Rows without an id
+    stay only if no other does; of those with the same id, the text decides.  Equal rows leave one.
     """
-    groups = saved(near_duplicate_groups(docs.select(id_col, text_col), shingle_words, max_bits, id_col, text_col), "groups")
-    extra = saved(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-duplicates")
-    rest = docs.join(extra, id_col, "left_anti")
-    # An id that occurs twice keeps its first row; only such ids pass the window.
-    twice = saved(groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col), "repeated-ids")
-    return rest.join(twice, id_col, "left_anti").unionByName(
-        rest.join(twice, id_col, "left_semi").dropDuplicates([id_col]))
+    rows, labels = _groups(docs, shingle_words, max_bits, id_col, text_col)
+    choice = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
+    placed = rows.join(labels.select("print", "group"), "print")
+    crowds = placed.groupBy("group").agg(F.min(choice).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    several = saved(placed.join(crowds, "group").withColumn("stays", choice == F.col("kept"))
+                    .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "stays").count(), "near-duplicates")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    rest = docs.join(several.where("not stays"), same, "left_anti")
+    # A row that occurs several times passes this step; all others don't.
+    repeated = several.where("stays and count > 1")
+    return rest.join(repeated, same, "left_anti").unionByName(
+        rest.join(repeated, same, "left_semi").withColumn("_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_hash"]).drop("_hash"))
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
