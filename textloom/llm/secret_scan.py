@@ -21,12 +21,13 @@ from textloom.sources.lines import read_table
 
 PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk_live_"
 #: Characters that keys are made of: sixteen or more with a digit among them, or any number after an issuer's prefix.
+RUN_CHARACTERS = "[A-Za-z0-9+/_-]"
 RUN = rf"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{16,}}+|(?:{PREFIXES})[A-Za-z0-9+/_-]++)"
 #: Words that placeholders are made of.
 PLACEHOLDERS = "example|sample|test|dummy|changeme|your|insert|secret|password|token|key|here|foo|bar|xxxx|0000|1234"
 SECRET_WORDS = "secret|token|passw|passphrase|pwd|credential|auth(?!or)|bearer|api.?key|access.?key|private.?key"
 #: A name that holds such a word, up to the ``=`` or ``:`` after it, and the value: in quotes, or up to white space.
-NAME = rf"(?i:{SECRET_WORDS}|pass(?![a-z]))[A-Za-z0-9_.-]{{0,40}}+[\"'\]]{{0,2}}+[ \t]{{0,9}}+(?::=|=>|==?|:(?!//))[ \t]{{0,9}}+"
+NAME = rf"(?i:{SECRET_WORDS}|pass(?![a-z]))[A-Za-z0-9_.-]{{0,255}}+[\"'\]]{{0,2}}+[ \t]*+(?::=|=>|==?|:(?!//))[ \t]*+"
 ASSIGNED = NAME + r"""(?:"([^"\n]++)"|'([^'\n]++)'|["']?([^\s"'<>]*[^\s"'<>.,;:)\]}]))"""
 #: The password of a URL.
 IN_URL = r"://[^\s/:@]*+:([^\s/]+)@"
@@ -172,12 +173,24 @@ def find_secrets(docs: DataFrame, forest: PipelineModel, id_col: str = "doc_id",
             .agg(F.max("score").alias("probability")))
 
 
+def places(secret: Column) -> Column:
+    """Pattern of the places where a credential counts as one; its first group is to be kept."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    given = F.concat(F.lit(rf"({NAME}[\"']?|://[^\s/:@]*+:)"), quoted, F.lit(r"(?=[.,;:)\]}]*(?:[\s\"'<>@]|\z))"))
+    alone = F.concat(F.lit(rf"|(?<!{RUN_CHARACTERS})"), quoted, F.lit(rf"(?!{RUN_CHARACTERS})"))
+    return F.when(secret.rlike(rf"\A{RUN}\z"), F.concat(given, alone)).otherwise(given)
+
+
 def redact_secrets(docs: DataFrame, forest: PipelineModel, id_col: str = "doc_id", text_col: str = "text",
                    path_col: str | None = None) -> DataFrame:
-    """Replace every credential by ``[SECRET]``, longer ones first; all documents and columns stay."""
+    """Replace every credential by ``[SECRET]``, longer ones first; all documents and columns stay.
+
+    What was assigned to a name or stands in a URL is replaced in such places
+    only, as a password may be an ordinary word.  Keys are replaced wherever they stand alone.
+    """
     found = saved(find_secrets(docs, forest, id_col, text_col, path_col).groupBy(F.col("doc_id").alias("_id"))
                   .agg(F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), asc=False)["secret"].alias("_secrets")), "secrets")
-    clean = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+    clean = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.regexp_replace(text, places(secret), F.lit("$1" + REDACTED)))
     return (docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
             .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean)).drop("_id", "_secrets"))
 
