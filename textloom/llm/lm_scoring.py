@@ -3,7 +3,7 @@
 The model reads a text byte by byte and predicts each of a byte's eight bits.
 Predictors for the last one to six bytes know how often the bit was 1 or 0
 there.  The counts are exact and grow with the training texts: they stay in a
-table, and runs of bytes are brought to them.  A logistic mixer joins them with weights that
+table, packed in groups that share three bytes of context, and runs of bytes are brought to them.  A logistic mixer joins them with weights that
 depend on the bit's place and on how long a context is known, and a last
 table corrects the mixed probability by what came of such predictions.
 Weights and corrections are learnt online, each step predicting before it
@@ -30,10 +30,12 @@ from textloom.sources.lines import read_table
 ORDERS, SHORT = (1, 2, 3, 4, 6), 2
 #: Steps of the correction table.
 STEPS = 33
-#: Every task holds the scores of up to 2 ** 21 frequent runs; those of all others are joined.
-RUN_BITS = 21
-#: Runs whose counts are looked up together.
-CHUNK = 100_000
+#: Every task has room for the scores of 2 ** 22 frequent runs; those of all others are joined.
+RUN_BITS = 22
+#: Runs whose counts are looked up together, and runs or words that a task counts before it passes them on.
+CHUNK, HELD = 50_000, 1_500_000
+#: Bytes of training text for each group of contexts, and the least and most groups.
+GROUP_BYTES, FEWEST_GROUPS, MOST_GROUPS = 8_000_000, 32, 20_000
 GATES = 8 * (len(ORDERS) + 1)
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 100_000
@@ -111,17 +113,19 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], np.append(0.0, np.cumsum(n[order]))
 
 
-def count_sights(run: np.ndarray, n: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """How often the first 0 to 8 bits of each run's last byte came after its contexts: by run, order and bits.
+def context_sums(run: np.ndarray, n: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sums of the counts by context, for each of ``ORDERS``; ``short`` has those of the shortest ones.
 
-    ``run`` and ``n`` hold all training runs that share three bytes of context
-    with one of them; ``short`` has the sums for shorter contexts.
+    ``run`` holds all training runs that share three bytes of context with any of them.
     """
+    return short + [_summed(shortened(run, order), n) for order in ORDERS[SHORT:]]
+
+
+def count_sights(run: np.ndarray, sums: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How often the first 0 to 8 bits of each run's last byte came after its contexts: by run, order and bits."""
     sights = np.empty((len(run), len(ORDERS), 9))
-    for i, order in enumerate(ORDERS):
-        cut = shortened(run, order)
-        keys, total = short[order - 1] if order <= SHORT else _summed(cut, n)
-        found, distinct = pd.factorize(cut)
+    for i, (order, (keys, total)) in enumerate(zip(ORDERS, sums)):
+        found, distinct = pd.factorize(shortened(run, order))
         for bits in range(9):
             low = distinct >> 8 - bits << 8 - bits
             came = total[np.searchsorted(keys, low + (1 << 8 - bits))] - total[np.searchsorted(keys, low)]
@@ -173,64 +177,172 @@ def _new_weights() -> np.ndarray:
     return np.full((GATES, len(ORDERS) + 1), 0.3)
 
 
-def count_corpus(docs: DataFrame, text_col: str) -> DataFrame:
-    """``(word, key, n)``: how often each hashed word (``word`` true) and each seven-byte run occurs."""
+def packed(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Sorted numbers, with one more number each, in few bytes: equal places of their differences stand together."""
+    planes = np.stack([np.diff(keys, prepend=0), values]).astype("<i8").view(np.uint8).reshape(2, -1, 8)
+    return pa.compress(planes.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``packed`` was given."""
+    planes = np.frombuffer(pa.decompress(data, 16 * size, "zstd"), np.uint8).reshape(2, 8, size)
+    differences, values = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(2, size)
+    return np.cumsum(differences), values
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys of all parts, and the sums of their counts."""
+    keys, n = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[new], np.add.reduceat(n[order], new) if len(new) else n
+
+
+PACKED = "word boolean, part int, size long, data binary"
+
+
+def _rows(word: bool, groups: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys dealt to groups, in the form ``PACKED``.  Runs with the same nearest three bytes share a group."""
+    part = ((keys if word else keys >> 32).astype(np.uint64) * np.uint64(HASH_BASE) >> np.uint64(32)).astype(np.int64) % groups
+    order = np.argsort(part, kind="stable")
+    used, first = np.unique(part[order], return_index=True)
+    pieces = np.split(order, first[1:]) if len(order) else []
+    return pa.RecordBatch.from_arrays([
+        pa.array([word] * len(pieces), pa.bool_()), pa.array(used, pa.int32()), pa.array([len(p) for p in pieces], pa.int64()),
+        pa.array([packed(keys[p], values[p]) for p in pieces], pa.binary())], ["word", "part", "size", "data"])
+
+
+def count_corpus(docs: DataFrame, text_col: str, groups: int) -> DataFrame:
+    """How often each hashed word (``word`` true) and each seven-byte run occurs, one row of the form ``PACKED`` for each group."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bool, list] = {True: [], False: []}
+
+        def counted(most: int) -> Iterator[pa.RecordBatch]:
+            for word, parts in held.items():
+                if sum(len(keys) for keys, _ in parts) > 2 * most:
+                    parts[:] = [_added(parts)]
+                    if len(parts[0][0]) > most:
+                        yield _rows(word, groups, *parts.pop())
+
         for batch in batches:
             for texts in _blocks(batch.column(0)):
                 _, which, hashes = tokens(texts)
                 run = np.sort(runs(texts)[0])
                 new = np.flatnonzero(np.diff(run, prepend=-1))
-                for is_word, keys, n in ((True, np.append(hashes, END), np.append(np.bincount(which, minlength=len(hashes)), len(texts))),
-                                         (False, run[new], np.diff(new, append=len(run)))):
-                    yield pa.RecordBatch.from_pydict({"word": np.full(len(keys), is_word), "key": keys, "n": n})
-
-    counted = docs.select(text_col).mapInArrow(count, "word boolean, key long, n long")
-    return saved(counted.groupBy("word", "key").agg(F.sum("n").alias("n")), "corpus-counts")
+                held[True].append((np.append(hashes, END), np.append(np.bincount(which, minlength=len(hashes)), len(texts))))
+                held[False].append((run[new], np.diff(new, append=len(run))))
+                yield from counted(HELD)
+        yield from counted(0)
 
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted runs and their counts, cut only between runs that differ in the nearest three bytes."""
-    run, n, held, size, enough = np.empty(0, np.int64), np.empty(0, np.int64), [], 0, CHUNK
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, parts = None, []
+        for batch in batches:
+            for word, part, size, data in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != (word, part) and parts:
+                    yield _rows(group[0], groups, *_added(parts))
+                    parts = []
+                group = word, part
+                parts.append(unpacked(data, size))
+                if len(parts) > 100:
+                    parts = [_added(parts)]
+        if parts:
+            yield _rows(group[0], groups, *_added(parts))
+
+    found = docs.select(text_col).mapInArrow(count, PACKED)
+    return saved(found.repartition("word", "part").sortWithinPartitions("word", "part").mapInArrow(add, PACKED), "corpus-counts")
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of each row of the form ``PACKED``."""
     for batch in batches:
-        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
-        size += batch.num_rows
-        if size >= enough:
-            run, n = (np.concatenate(c) for c in zip(*held))
-            cut = np.searchsorted(run, run[-1] >> 32 << 32)
-            if cut:
-                yield run[:cut], n[:cut]
-            held, size = [(run[cut:], n[cut:])], len(run) - cut
-            enough = max(CHUNK, 2 * size)
-    if size:
-        yield tuple(np.concatenate(c) for c in zip(*held))
+        for size, data in zip(batch.column("size").to_pylist(), batch.column("data")):
+            yield unpacked(data.as_py(), size)
 
 
-def by_context(known: DataFrame) -> DataFrame:
-    """Runs and counts, those with the same nearest three bytes together and in order."""
-    return known.select("key", "n").repartition(F.shiftright("key", 32)).sortWithinPartitions("key")
+def word_counts(counted: DataFrame) -> DataFrame:
+    """``(key, n)`` for each hashed word."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _groups(batches):
+            yield pa.RecordBatch.from_pydict({"key": keys, "n": n})
+
+    return counted.where("word").mapInArrow(unpack, "key long, n long")
 
 
 def short_contexts(known: DataFrame) -> Broadcast:
     """Sums for contexts of one and two bytes, at most 2 ** 24 however much there is to learn from."""
-    cut = F.shiftleft(F.shiftright("key", 40), 8).bitwiseOR(F.col("key").bitwiseAND(F.lit(255)))
-    table = known.groupBy(cut.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, n in _groups(batches):
+            keys, n = _added([(shortened(run, SHORT), n)])
+            yield pa.RecordBatch.from_pydict({"key": keys, "n": n})
+
+    table = known.mapInArrow(cut, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     keys, n = table.column("key").to_numpy(), table.column("n").to_numpy()
     return known.sparkSession.sparkContext.broadcast([_summed(keys >> 16 << 8 | keys & 255, n), _summed(keys, n)])
 
 
-def run_scores(known: DataFrame, short: Broadcast, model: ByteModel, asked: DataFrame | None = None) -> DataFrame:
-    """``(key, n, place, value)``: log10 probabilities of the runs in ``asked``, or of all known ones."""
+def frequent_runs(known: DataFrame, short: Broadcast, model: ByteModel) -> Broadcast:
+    """Log10 probabilities of the most frequent runs, each at its place in a table of 2 ** ``RUN_BITS``.
+
+    Runs are chosen by how often they occur, as far as they fill half the
+    table.  Where two have the same place, the less frequent one is left out.
+    """
+    steps = 8  # classes of counts in a doubling
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, n in _groups(batches):
+            found = np.bincount((np.log2(n) * steps).astype(int))
+            yield pa.RecordBatch.from_pydict({"class": np.arange(len(found)), "n": found})
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, n in _chunks(batches):
-            sights = count_sights(run, n, short.value)
-            if asked_only:
-                run, n, sights = run[n == 0], n[n == 0], sights[n == 0]
-            yield pa.RecordBatch.from_pydict({"key": run, "n": n, "place": run_places(run, bits), "value": model.log10_probability(run, sights)})
+        for run, n in _groups(batches):
+            sums, often = context_sums(run, n, short.value), (np.log2(n) * steps).astype(int) >= least
+            run, n = run[often], n[often]
+            for start in range(0, len(run), CHUNK):
+                part = run[start:start + CHUNK]
+                yield pa.RecordBatch.from_pydict({"key": part, "n": n[start:start + CHUNK], "value": model.log10_probability(part, count_sights(part, sums))})
 
-    asked_only, bits = asked is not None, RUN_BITS
-    rows = known.unionByName(asked.select("key", F.lit(0).cast("long").alias("n"))) if asked_only else known
-    return by_context(rows).mapInArrow(predict, "key long, n long, place long, value double")
+    bits = RUN_BITS
+    least, room = 64 * steps, 1 << bits - 1
+    for row in known.mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).orderBy(F.desc("class")).collect():
+        room -= row["n"]
+        if room < 0:
+            break
+        least = row["class"]
+    top = known.mapInArrow(predict, "key long, n long, value double").toArrow().sort_by("n")
+    runs_held, values = np.full(1 << bits, -2), np.zeros(1 << bits, np.float32)
+    keys = top.column("key").to_numpy()
+    place = run_places(keys, bits)
+    runs_held[place], values[place] = keys, top.column("value").to_numpy()
+    return known.sparkSession.sparkContext.broadcast((runs_held, values))
+
+
+def rare_scores(known: DataFrame, short: Broadcast, model: ByteModel, asked: DataFrame, groups: int) -> DataFrame:
+    """``(_row, value)``: sums of the log10 probabilities of the runs that rows of ``asked(_row, runs)`` hold."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            run = batch.column(1).flatten().to_numpy()
+            row = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            order = np.argsort(run, kind="stable")
+            yield _rows(False, groups, run[order], row[order])
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, nothing = None, (np.empty(0, np.int64), np.empty(0, np.int64))
+        for batch in batches:
+            for part, is_asked, size, data in zip(*(batch.column(c).to_pylist() for c in ("part", "asked", "size", "data"))):
+                keys, values = unpacked(data, size)
+                if part != group or not is_asked:
+                    group, sums = part, context_sums(*(nothing if is_asked else (keys, values)), short.value)
+                if is_asked:
+                    which, distinct = pd.factorize(keys)
+                    score = np.concatenate([model.log10_probability(x, count_sights(x, sums)) for x in
+                                            (distinct[start:start + CHUNK] for start in range(0, len(distinct), CHUNK))])
+                    which_row, row = pd.factorize(values)
+                    yield pa.RecordBatch.from_pydict({"_row": row, "value": np.bincount(which_row, score[which], len(row))})
+
+    both = known.withColumn("asked", F.lit(False)).union(asked.mapInArrow(deal, PACKED).withColumn("asked", F.lit(True)))
+    found = both.repartition("part").sortWithinPartitions("part", "asked").mapInArrow(predict, "_row long, value double")
+    return found.groupBy("_row").agg(F.sum("value").alias("value"))
 
 
 def learn_bytes(known: DataFrame, short: Broadcast) -> ByteModel:
@@ -238,24 +350,25 @@ def learn_bytes(known: DataFrame, short: Broadcast) -> ByteModel:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, random = ByteModel(_new_weights(), np.empty(0)), np.random.default_rng(1)
         came, total = np.zeros(GATES * STEPS), np.zeros(GATES * STEPS)
-        for run, n in _chunks(batches):
-            sights, mixed = count_sights(run, n, short.value), random.permutation(len(run))
-            run, n, sights = run[mixed], n[mixed].astype(float), sights[mixed]
-            for start in range(0, len(run), 512):
-                odds, gate, bits = inputs(run[start:start + 512], sights[start:start + 512], leave_out=True)
-                p, step = model.mix(odds, gate)
-                times = np.repeat(n[start:start + 512], 8)
-                came += np.bincount(gate * STEPS + step, times * bits, GATES * STEPS)
-                total += np.bincount(gate * STEPS + step, times, GATES * STEPS)
-                per_gate = np.maximum(np.bincount(gate, times, GATES), 1)
-                for i in range(odds.shape[1]):
-                    model.weights[:, i] += 0.02 * np.bincount(gate, times * (bits - p) * odds[:, i], GATES) / per_gate
+        for run, n in _groups(batches):
+            sums, mixed = context_sums(run, n, short.value), random.permutation(len(run))
+            for chunk in (mixed[start:start + CHUNK] for start in range(0, len(run), CHUNK)):
+                sights = count_sights(run[chunk], sums)
+                for own in (slice(start, start + 512) for start in range(0, len(chunk), 512)):
+                    odds, gate, bits = inputs(run[chunk[own]], sights[own], leave_out=True)
+                    p, step = model.mix(odds, gate)
+                    times = np.repeat(n[chunk[own]], 8).astype(float)
+                    came += np.bincount(gate * STEPS + step, times * bits, GATES * STEPS)
+                    total += np.bincount(gate * STEPS + step, times, GATES * STEPS)
+                    per_gate = np.maximum(np.bincount(gate, times, GATES), 1)
+                    for i in range(odds.shape[1]):
+                        model.weights[:, i] += 0.02 * np.bincount(gate, times * (bits - p) * odds[:, i], GATES) / per_gate
         yield pa.RecordBatch.from_pydict({
             "part": np.repeat(["weight", "came", "total"], [model.weights.size, came.size, total.size]),
             "place": np.concatenate([np.arange(model.weights.size), np.arange(came.size), np.arange(total.size)]),
             "value": np.concatenate([model.weights.ravel() * total.sum(), came, total]), "n": np.full(model.weights.size + 2 * came.size, total.sum())})
 
-    parts = by_context(known).mapInArrow(learn, "part string, place long, value double, n double")
+    parts = known.mapInArrow(learn, "part string, place long, value double, n double")
     weights, came, total = _new_weights().ravel(), np.zeros(GATES * STEPS), np.zeros(GATES * STEPS)
     for part, place, value, n in parts.groupBy("part", "place").agg(F.sum("value"), F.sum("n")).collect():
         if part == "weight":
@@ -277,26 +390,24 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     Every row gives a row, equal ones equal scores.  An empty training table
     scores all bytes about alike.
     """
-    counted = count_corpus(training, text_col)
-    words = counted.where("word").select("key", "n")
+    size = training.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    groups = min(max(size // GROUP_BYTES, FEWEST_GROUPS), MOST_GROUPS)
+    counted = count_corpus(training, text_col, groups)
+    words = saved(word_counts(counted), "word-counts")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     below = max(1.0, train_tokens + 0.5 * (distinct + 1))
     frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
     # The last entry only stops searches for larger keys.
     common = docs.sparkSession.sparkContext.broadcast(tuple(np.append(frequent.column(c).to_numpy(), last) for c, last in (("key", 2 ** 63 - 1), ("n", 0))))
-    known = counted.where("not word").select("key", "n")
+    known = counted.where("not word")
     short = short_contexts(known)
     model = learn_bytes(known, short)
-    top = run_scores(known, short, model).groupBy("place").agg(F.max_by(F.struct("key", "value"), F.struct("n", "key")).alias("top")).select("place", "top.*").toArrow()
-    bits = RUN_BITS
-    held_runs, held_values = np.full(1 << bits, -2), np.zeros(1 << bits)
-    held_runs[top.column("place").to_numpy()], held_values[top.column("place").to_numpy()] = top.column("key").to_numpy(), top.column("value").to_numpy()
-    frequent_runs = docs.sparkSession.sparkContext.broadcast((held_runs, held_values))
+    bits, frequent_values = RUN_BITS, frequent_runs(known, short, model)
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, rare array<long>, score double, rare_runs array<long>")
     def score(texts: pa.Array) -> pa.Array:
         keys, counts = common.value
-        top_runs, top_values = frequent_runs.value
+        top_runs, top_values = frequent_values.value
         columns: list[list] = [[], [], [], [], [], []]
         for block in _blocks(texts):
             text, which, hashes = tokens(block)
@@ -324,9 +435,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     scored = saved(docs.withColumn("_scores", score(F.col(text_col))).drop(text_col).withColumn("_row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("_row", F.explode("_scores.rare").alias("key")).join(words, "key", "left")
     added = rare.groupBy("_row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(below))).alias("_base"), F.count("n").alias("_known"))
-    rare_runs = scored.select("_row", F.explode("_scores.rare_runs").alias("key"))
-    values = run_scores(known, short, model, rare_runs.select("key").distinct()).select("key", "value")
-    more = rare_runs.join(values, "key").groupBy("_row").agg(F.sum("value").alias("_more"))
+    more = rare_scores(known, short, model, scored.where(F.size("_scores.rare_runs") > 0).select("_row", "_scores.rare_runs"), groups).withColumnRenamed("value", "_more")
     return scored.join(added, "_row", "left").join(more, "_row", "left").withColumns({
         "n_tokens": F.col("_scores.n_tokens"), "n_known": F.col("_scores.n_known") + F.coalesce("_known", F.lit(0)),
         "train_tokens": F.lit(train_tokens).cast("long"), "base_score": F.col("_scores.base_score") + F.coalesce("_base", F.lit(0.0)),
