@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
 import xxhash
 from prose import no_docs, odd_docs, sentence
@@ -126,6 +127,16 @@ def test_quality_classifier_learns_without_labels(spark, odd_docs, no_docs):
     assert quality_classifier.score_quality(no_docs).count() == 0
 
 
+def test_long_texts_are_measured_in_pieces(monkeypatch):
+    texts = [sentence(i, 50 * i, 3).encode() for i in range(9)]
+    measured = [quality_classifier.shares(t) for t in texts]
+    whole = quality_classifier.features(texts, measured)
+    monkeypatch.setattr(quality_classifier, "BLOCK_BYTES", 700)
+    assert (quality_classifier.features(texts, measured) == whole).all()
+    blocks = list(quality_classifier._blocks(pa.array([*texts, None], pa.binary())))
+    assert sum(blocks, []) == [*texts, b""] and all(sum(map(len, b[:-1])) < 700 for b in blocks)
+
+
 def test_mix_meets_targets(spark, odd_docs, no_docs):
     rows = [(i, "w " * (1 + i % 9), s) for i in range(400) for s in ("a", "b", "c", None) if s != "a" or i < 40]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

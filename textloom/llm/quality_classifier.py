@@ -25,6 +25,8 @@ from textloom.sources.lines import read_table
 LABELLERS = ["length", "symbols", "symbol_share", "capitals", "exclamations", "same_word", "same_pair", "same_line"]
 #: Number of hashed features, and about how many texts the scorer learns from.
 SLOTS, TRAINING_TEXTS = 4096, 10_000
+#: A block of texts ends at either number.  Long texts are hashed in pieces of so many bytes.
+BLOCK_TEXTS, BLOCK_BYTES = 64, 1 << 20
 _CAPITALS, _SYMBOLS, _LETTERS = (bytes(range(65, 91)), b"#*$%&|<>", bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 
 
@@ -56,19 +58,31 @@ def label(share: dict[str, float]) -> tuple[int, ...]:
 
 def features(texts: list[bytes], measured: list[dict[str, float]]) -> np.ndarray:
     """One row of unit length for each text: hashed three-byte sequences and the shares, in ``SLOTS`` slots."""
-    data = np.frombuffer(b"".join(texts) + b"\0\0", np.uint8).astype(np.uint32)
-    slots = (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) * np.uint32(2654435761) >> np.uint32(20)
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    x = np.bincount(row * SLOTS + slots, minlength=len(texts) * SLOTS).reshape(len(texts), SLOTS).astype(np.float32)
+    data, edges = np.frombuffer(b"".join(texts) + b"\0\0", np.uint8), np.cumsum([0] + [len(t) for t in texts])
+    counts = np.zeros(len(texts) * SLOTS, np.int64)
+    for start in range(0, edges[-1], BLOCK_BYTES):
+        part = data[start:start + BLOCK_BYTES + 2].astype(np.uint32)
+        slots = (part[:-2] * 961 + part[1:-1] * 31 + part[2:]) * np.uint32(2654435761) >> np.uint32(20)
+        row = np.repeat(np.arange(len(texts)), np.diff(np.clip(edges, start, start + BLOCK_BYTES)))
+        counts += np.bincount(row * SLOTS + slots, minlength=len(counts))
+    x = counts.reshape(len(texts), SLOTS).astype(np.float32)
     x = np.sqrt(x / np.maximum(1, x.sum(axis=1, keepdims=True)))
     for name in ("symbols", "capitals", "exclamations", "same_word", "same_pair", "same_line"):
         x[:, zlib.crc32(name.encode()) % SLOTS] += np.sqrt([min(1.0, m[name]) for m in measured])
     return x / np.maximum(1e-9, np.linalg.norm(x, axis=1, keepdims=True))
 
 
-def _blocks(texts: pa.Array, size: int = 64) -> Iterator[list[bytes]]:
-    for start in range(0, len(texts), size):
-        yield [t or b"" for t in texts.slice(start, size).cast(pa.binary()).to_pylist()]
+def _blocks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in turn, few enough at a time to hold in memory beside their features."""
+    block, size = [], 0
+    for text in texts.cast(pa.binary()):
+        block.append(text.as_py() or b"")
+        size += len(block[-1])
+        if len(block) == BLOCK_TEXTS or size >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def votes(text: Column) -> Column:
