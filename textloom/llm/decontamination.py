@@ -18,14 +18,20 @@ from textloom.sources.lines import read_table
 SHINGLE_WORDS = 5
 #: Items of fewer words occur in texts that have nothing to do with them.
 FEWEST_WORDS = 3
-#: Scripts that put no spaces between words; each of their letters counts as one.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
-WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]++|[{UNSPACED}&&\p{{L}}]\p{{M}}*+"
+WORD = r"[\p{L}\p{M}\p{N}]+"
+#: Thai to Burmese, Khmer, Japanese and Chinese put no spaces between words; each of their letters counts as one.
+UNSPACED = r"[\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+
+
+def words_of(text: Column) -> Column:
+    """Lower-cased words in order; a null text has none."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, rf"({UNSPACED}\p{{M}}*)", " $1 ")).otherwise(text)
+    return matches(F.lower(spaced), WORD)
 
 
 def shingles(text: Column, sizes: list[int]) -> Column:
     """Distinct hashes of all runs of so many words; case and punctuation do not count."""
-    return let(matches(F.lower(text), WORD), lambda words: F.array_distinct(F.concat(*[windows(words, size) for size in sizes])))
+    return let(words_of(text), lambda words: F.array_distinct(F.concat(*[windows(words, size) for size in sizes])))
 
 
 def item_shingles(text: Column) -> Column:
@@ -34,13 +40,13 @@ def item_shingles(text: Column) -> Column:
         whole = F.when(F.size(words) >= FEWEST_WORDS, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
         return F.when(F.size(words) < SHINGLE_WORDS, whole).otherwise(F.array_distinct(windows(words, SHINGLE_WORDS)))
 
-    return let(matches(F.lower(text), WORD), own)
+    return let(words_of(text), own)
 
 
 def item_sketches(items: DataFrame, least: float, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """``(item_id, size_class, n_shingles, shingles, sketch)`` and ``n_words`` (up to five) for each different item of three words or more."""
     sized = (items.select(F.col(id_col).alias("item_id"), item_shingles(F.col(text_col)).alias("shingles"),
-                          F.least(F.size(matches(F.lower(text_col), WORD)), F.lit(SHINGLE_WORDS)).alias("n_words")).distinct()
+                          F.least(F.size(words_of(F.col(text_col))), F.lit(SHINGLE_WORDS)).alias("n_words")).distinct()
              .withColumn("n_shingles", F.size("shingles")).where("n_shingles > 0")
              .withColumn("size_class", F.ceil(F.log2("n_shingles")).cast("int")))
     largest = F.least(F.pow(F.lit(2), F.col("size_class")).cast("int"), 2 * F.col("n_shingles"))
