@@ -33,13 +33,13 @@ STEPS = 33
 #: Every task has room for the scores of 2 ** 22 frequent runs; those of all others are joined.
 RUN_BITS = 22
 #: Runs whose counts are looked up together, and runs or words that a task counts before it passes them on.
-CHUNK, HELD = 50_000, 1_500_000
+CHUNK, HELD = 50_000, 1_000_000
 #: Bytes of training text for each group of contexts, and the least and most groups.
 GROUP_BYTES, FEWEST_GROUPS, MOST_GROUPS = 8_000_000, 32, 20_000
 GATES = 8 * (len(ORDERS) + 1)
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 100_000
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_000_000
 #: Stands for the end of a text among the hashed words.
 END = 0
 HASH_BASE = 0x9E3779B97F4A7C15
