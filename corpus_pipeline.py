@@ -15,7 +15,7 @@ from textloom.llm.common import saved
 from textloom.llm.decontamination import drop_contaminated
 from textloom.llm.mixing import mix_sources
 from textloom.llm.quality_classifier import score_quality
-from textloom.llm.secret_scan import redact_secrets, starter_findings, train
+from textloom.llm.secret_scan import redact_secrets, starter_detector
 from textloom.llm.simhash import drop_near_duplicates
 from textloom.sources.lines import read_table
 
@@ -37,7 +37,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts."""
-    return redact_secrets(docs, train(starter_findings(spark)), path_col="source").select(*docs.columns)
+    return redact_secrets(docs, starter_detector(docs), path_col="source").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

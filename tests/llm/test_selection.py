@@ -127,6 +127,13 @@ def test_quality_classifier_learns_without_labels(spark, odd_docs, no_docs):
     assert quality_classifier.score_quality(no_docs).count() == 0
 
 
+def test_quality_classifier_learns_the_same_again(spark, scratch):
+    rows = [(i, sentence(i, 60 + i % 9, 1 + i % 3) if i % 4 else "$$$ WIN " * 30) for i in range(800)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(16).write.parquet(f"{scratch}/docs")
+    runs = [quality_classifier.score_quality(spark.read.parquet(f"{scratch}/docs")).orderBy("doc_id").collect() for _ in range(2)]
+    assert runs[0] == runs[1]
+
+
 def test_long_texts_are_measured_in_pieces(monkeypatch):
     texts = [sentence(i, 50 * i, 3).encode() for i in range(9)]
     measured = [quality_classifier.shares(t) for t in texts]

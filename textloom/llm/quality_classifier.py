@@ -99,7 +99,8 @@ def train(docs: DataFrame, labels: LabelModel, text_col: str = "text", texts: in
 
     It learns from a random sample of about ``texts`` texts.  These are
     shuffled into one task, as neighbours in a table are often alike, and
-    the task holds one block of features at a time.
+    the task holds one block of features at a time.  Their order is drawn
+    where they are read, so that runs over the same files learn the same.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, moved = np.zeros(SLOTS + 1, np.float32), np.full(SLOTS + 1, 1e-6, np.float32)
@@ -116,7 +117,7 @@ def train(docs: DataFrame, labels: LabelModel, text_col: str = "text", texts: in
         yield pa.RecordBatch.from_pydict({"weights": [weights.astype(float)]})
 
     share = min(1.0, texts / max(1, docs.count()))
-    sample = docs.select(text_col).sample(share, seed=1).repartition(1).sortWithinPartitions(F.rand(1))
+    sample = docs.select(text_col, F.rand(1).alias("_turn")).sample(share, seed=1).repartition(1).sortWithinPartitions("_turn", text_col)
     learnt = sample.mapInArrow(learn, "weights array<double>").first()
     return np.array(learnt[0], np.float32) if learnt else np.zeros(SLOTS + 1, np.float32)
 
