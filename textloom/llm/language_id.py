@@ -110,7 +110,8 @@ def identify(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     """The closest language and its cosine (0 to 1), as a struct ``(lang_pred, score)``.
 
     A text that is null or has no letter, and any text where no language was
-    learnt, is ``und`` with score 0.
+    learnt, is ``und`` with score 0.  Of languages that are equally close, the
+    first by name is taken.
     """
     names, directions = [*profiles, "und"], np.array([*profiles.values(), np.zeros(DIMENSIONS)], np.float32)
 

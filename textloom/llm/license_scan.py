@@ -37,6 +37,8 @@ NOTICES = {
 }
 #: Words from which a paragraph of a license counts by itself.
 PARAGRAPH = 12
+#: Words that tell the lesser GPL's paragraphs from those of the GPL.
+LESSER = {"lesser", "library"}
 #: Parts of Creative Commons licenses, by short and by long name.
 VARIANTS = {"by": ["attribution"], "by sa": ["attribution sharealike", "attribution share alike"],
             "by nc": ["attribution noncommercial", "attribution non commercial"],
@@ -46,22 +48,31 @@ VARIANTS = {"by": ["attribution"], "by sa": ["attribution sharealike", "attribut
 
 
 def license_texts() -> dict[str, str]:
-    """Paragraphs of the license texts beside this module, with the label that the file's name starts with."""
+    """Paragraphs of the license texts beside this module, with the label that the file's name starts with.
+
+    The lesser GPL shares much of its wording with the GPL.  Its paragraphs
+    are its own where they name the library; the others speak for the GPL.
+    """
     found = {}
     for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
         label = "public-domain" if path.stem == "public-domain" else path.stem.split("-")[0]
         for paragraph in re.split(r"\n\s*\n|\n(?=\s*[0-9]+\. )", path.read_text("utf-8")):
             words = re.findall(WORD + r"\*?", paragraph.lower())
+            own = next((i for i, word in enumerate(words) if word in LESSER), None) if "lesser" in path.stem else None
+            if own is not None:
+                words[own] += "*"
             if len(words) >= PARAGRAPH:
-                found[" ".join(words)] = label
+                found.setdefault(" ".join(words), label if own is None else "lgpl")
     return found
 
 
 def creative_commons() -> dict[str, str]:
-    """Names of all variants and versions; every word counts."""
-    return {" ".join(f"{word}*" for word in f"{start} {name} {version}".split()): "cc-" + short.replace(" ", "-")
-            for short, long in VARIANTS.items() for version in ("1 0", "2 0", "2 5", "3 0", "4 0")
-            for start, name in [("cc", short), ("licenses", short), *(("commons", name) for name in long)]}
+    """Names of all variants, with each version and with none; every word counts."""
+    versioned = [(f"{start} {name} {version}", short) for short, long in VARIANTS.items() for version in ("1 0", "2 0", "2 5", "3 0", "4 0")
+                 for start, name in [("cc", short), ("licenses", short), *(("commons", name) for name in long)]]
+    plain = [(f"{given} under cc {short}", short) for short in VARIANTS for given in ("licensed", "released", "published", "available", "shared")]
+    named = [(f"creative commons {name} license", short) for short, long in VARIANTS.items() for name in long]
+    return {" ".join(f"{word}*" for word in text.split()): "cc-" + short.replace(" ", "-") for text, short in [*versioned, *plain, *named]}
 
 
 NOTICES |= license_texts() | creative_commons()
@@ -118,6 +129,10 @@ def find_spans(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]
               .groupBy(*text, "label", "phrase", "n_runs", "needed", "span")
               .agg(F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"), F.min("start").alias("start"), F.max("last").alias("last"))
               .withColumn("held", F.size("seen")).where(F.size(F.array_except("needed", "seen")) == 0))
+    # "CC BY" is no name of its own where "CC BY-SA" starts at the same word.
+    named = F.size("needed") == F.col("n_runs")
+    longest = F.max(F.when(named, F.col("last"))).over(Window.partitionBy("doc_id", "digest", "start"))
+    merged = merged.withColumn("longest", longest).where(~named | (F.col("last") == F.col("longest")))
     return exact.unionByName(merged.where(F.col("held") >= F.col("n_runs") * least).select(
         "doc_id", "digest", "label", "phrase", "start", (F.col("last") + NOTICE_RUN - 1).alias("end"),
         (F.col("held") / F.col("n_runs")).alias("coverage")))

@@ -18,7 +18,8 @@ def repeated_words(words: Column) -> Column:
     """Words that lie in a run of five words which occurs twice or more, the first place included.
 
     Sorting numbers made of a run's hash and its place brings equal runs
-    together.  The hash part keeps about 2 ** 63 / (number of runs) values.
+    together.  There is room for a part of the hash only, so neighbours that
+    agree in it are compared by their whole hashes.
     """
     def div(a: Column, b: Column) -> Column:
         return F.call_function("div", a, b)
@@ -26,9 +27,12 @@ def repeated_words(words: Column) -> Column:
     def covered(runs: Column) -> Column:
         n = F.size(runs).cast("long")
         tagged = F.sort_array(F.transform(runs, lambda h, i: F.pmod(h, div(F.lit(2 ** 63 - 1), n)) * n + i))
+
+        def same(a: Column, b: Column) -> Column:
+            return F.coalesce((div(a, n) == div(b, n)) & (F.get(runs, (a % n).cast("int")) == F.get(runs, (b % n).cast("int"))), F.lit(False))
+
         return let(tagged, lambda s: let(F.sort_array(F.transform(
-            F.filter(s, lambda x, i: F.coalesce(div(x, n) == div(F.get(s, i - 1), n), F.lit(False))
-                     | F.coalesce(div(x, n) == div(F.get(s, i + 1), n), F.lit(False))),
+            F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1))),
             lambda x: x % n)), lambda places: F.aggregate(
                 F.transform(places, lambda p, i: F.least(F.coalesce(F.get(places, i + 1) - p, F.lit(WINDOW)), F.lit(WINDOW))),
                 F.lit(0).cast("long"), lambda total, x: total + x)))
