@@ -21,27 +21,39 @@ from textloom.sources.lines import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts are judged as empty ones.  Repeated rows stay or go together.
+    """
     return score_quality(docs).where(F.col("quality") >= 0.5).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
+    """Keep one document of every group of near duplicates: the one with the smallest id.
+
+    Null, empty and blank texts are one group.  Of rows that repeat an id, every different text counts by itself.
+    """
     return drop_near_duplicates(docs).select(*docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Null and empty texts hold none, and null and empty items are in no document.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts."""
+    """Replace credentials in the texts.  Every row stays, null texts as they are."""
     return redact_secrets(docs, starter_detector(docs), path_col="source").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the mix with ``taken``, the words it takes of each (up to twice its size)."""
+    """Documents of the mix with ``taken``, the words it takes of each (up to twice its size).
+
+    Documents without words add none and go.  A null source is one of its own.
+    """
     return mix_sources(docs).where("taken > 0")
 
 
@@ -55,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder; an empty table gives an empty mix."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
