@@ -3,7 +3,7 @@
 Jobs that must persist intermediate state (incremental stores, streaming
 checkpoints, saved tables) place it under the shared folder the cluster
 names in ``spark.checkpoint.dir``, or else under the session's warehouse
-folder, which every executor can reach as well.
+folder, if every executor can reach it.
 """
 
 from __future__ import annotations
@@ -36,9 +36,18 @@ def build_session(master: str | None = None, app_name: str = "textloom", conf: d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder all executors share: the checkpoint folder, or one in the warehouse where none is set."""
+    """The folder all executors share: the checkpoint folder, or one in the warehouse where none is set.
+
+    A warehouse on a machine's own disk will do in local mode only.  On a
+    cluster other machines would not see what is written there, which is an error.
+    """
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    return (current or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_textloom").rstrip("/")
+    if current:
+        return current.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse.rstrip('/')}/_textloom"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
