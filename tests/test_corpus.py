@@ -131,3 +131,15 @@ def test_collocations_stay_within_lines(spark):
     found = corpus.word_collocations(line_table(spark, {"a": ["la la, la", "le-la", "", "le"], "b": ["La le"]}))
     assert {(r.first, r.second): (r.n, r.lift) for r in found.collect()} == {
         ("la", "la"): (2, 2 * 4 / (3 * 3)), ("le", "la"): (1, 4 / 3), ("la", "le"): (1, 4 / 3)}
+
+
+def test_first_seen_reads_only_loads_with_new_words(spark):
+    rows = [("a", 1, "oak elm", 2), ("b", 1, "Oak", 2), ("b", 2, "oak oak", 1), ("c", 1, "oak", 1), ("c", 2, "fir", None),
+            ("a", 2, "elm", 3), ("d", 1, "oak elm", 4), ("d", 2, "ash", 5), ("e", 1, "42", 6), ("e", 2, "elm", None)]
+    table = spark.createDataFrame(rows, "file_name string, line_no long, line string, day int").selectExpr(
+        "file_name", "line_no", "line", "timestamp_seconds(day * 86400) AS loaded_at")
+    day = "CAST(unix_seconds({}) / 86400 AS INT) AS day"
+    opening = corpus.opening_lines(table).selectExpr(day.format("loaded_at")).distinct()
+    assert {r.day for r in opening.collect()} == {None, 1, 2, 5}
+    found = corpus.word_first_seen(table).selectExpr("word", day.format("first_loaded_at"), "files_at_first")
+    assert {tuple(r) for r in found.collect()} == {("oak", 1, 2), ("elm", 2, 1), ("fir", None, 0), ("ash", 5, 1)}

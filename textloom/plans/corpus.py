@@ -127,15 +127,27 @@ def repeated_line_texts(lines: DataFrame) -> DataFrame:
             .select(F.col("text").alias("line"), "positions", "files"))
 
 
+def opening_lines(lines: DataFrame) -> DataFrame:
+    """The lines of those loads that first brought some normalized word.
+
+    Lines without a load time stay where a word has no other.
+    """
+    first = words(lines, keep=["loaded_at"]).groupBy("word").agg(F.min("loaded_at").alias("first"))
+    loads = F.broadcast(first.select("first").distinct())
+    return lines.join(loads, F.col("loaded_at").eqNullSafe(F.col("first")), "left_semi")
+
+
 def word_first_seen(lines: DataFrame) -> DataFrame:
     """``(word, first_loaded_at, files_at_first)`` per normalized word.
 
-    Files are counted per ``(word, loaded_at)`` first; the earliest load time
-    of each word then picks its count.  Both steps combine map-side, so a
-    frequent word never gathers its occurrences in one task.
+    Loads that brought no word first are left out before words are counted
+    per file.  Each file then keeps the earliest load time of a word, and the
+    earliest of all picks the number of files.  All steps combine map-side,
+    so a frequent word never gathers its occurrences in one task.
     """
-    per_time = (words(lines, keep=["file_name", "loaded_at"])
-                .groupBy("word", "loaded_at").agg(F.count_distinct("file_name").alias("files")))
+    in_file = (words(opening_lines(lines), keep=["file_name", "loaded_at"])
+               .groupBy("word", "file_name").agg(F.min("loaded_at").alias("loaded_at")))
+    per_time = in_file.groupBy("word", "loaded_at").agg(F.count("file_name").alias("files"))
     return per_time.groupBy("word").agg(
         F.min("loaded_at").alias("first_loaded_at"),
         F.coalesce(F.min_by(F.when(F.col("loaded_at").isNotNull(), F.col("files")), "loaded_at"),
