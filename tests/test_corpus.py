@@ -2,7 +2,8 @@ import re
 from collections import Counter
 
 from conftest import line_table
-from textloom.plans import corpus
+from pyspark.sql import functions as F
+from textloom.plans import corpus, reading
 
 # The lines of a small made-up book; the third line is empty, the fourth is
 # delivered twice and a CRLF file adds a CR to its line.
@@ -143,3 +144,19 @@ def test_first_seen_reads_only_loads_with_new_words(spark):
     assert {r.day for r in opening.collect()} == {None, 1, 2, 5}
     found = corpus.word_first_seen(table).selectExpr("word", day.format("first_loaded_at"), "files_at_first")
     assert {tuple(r) for r in found.collect()} == {("oak", 1, 2), ("elm", 2, 1), ("fir", None, 0), ("ash", 5, 1)}
+
+
+def test_concordance_spreads_a_large_file_over_tasks(spark):
+    rows = [("a", i * 5000, "the oak the", None) for i in range(40)] + [("a", 7, "", None), ("b", 1, "the", None)]
+    table = spark.createDataFrame(rows, "file_name string, line_no long, line string, loaded_at timestamp")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = reading.keyword_concordance(table).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {tuple(r)[:-1] for r in found} == {("a", i * 5000, 2, "oak", "the", "the") for i in range(40)}
+    assert len({r.task for r in found}) > 1
