@@ -134,6 +134,24 @@ def test_collocations_stay_within_lines(spark):
         ("la", "la"): (2, 2 * 4 / (3 * 3)), ("le", "la"): (1, 4 / 3), ("la", "le"): (1, 4 / 3)}
 
 
+def fixed_plan(spark, made):
+    """The plan of ``made()`` as text, with repeated parts shown once."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return made()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_collocations_count_the_pairs_once(spark):
+    table = line_table(spark, {"a": ["la le la", None, "", "la"], "b": ["1 la 2", "LE-la"]})
+    assert fixed_plan(spark, lambda: corpus.word_collocations(table)).count("Generate inline") == 1
+    found = corpus.word_collocations(table).collect()
+    assert {tuple(r) for r in found} == {("la", "le", 1, 3.0), ("le", "la", 2, 1.5)}
+    assert corpus.word_collocations(table.where("file_name = 'c'")).count() == 0
+
+
 def test_first_seen_reads_only_loads_with_new_words(spark):
     rows = [("a", 1, "oak elm", 2), ("b", 1, "Oak", 2), ("b", 2, "oak oak", 1), ("c", 1, "oak", 1), ("c", 2, "fir", None),
             ("a", 2, "elm", 3), ("d", 1, "oak elm", 4), ("d", 2, "ash", 5), ("e", 1, "42", 6), ("e", 2, "elm", None)]

word_collocations: count word pairs once

Symptom: word_collocations shuffled many times the size of its input, because the pairs of all lines were counted four times.
Evidence: The joins added different null checks below each use of the pair counts, so Spark saw four different counts and could not share one; each wrote 190 MB of shuffle data for 0.09 GB of corpus lines.
Fix: Pairs with a null word, which never occur, are now excluded where the pairs are made, so all uses have the same plan and share one count; the number of all pairs is summed from the counts per first word.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2138 -> 790 s, shuffle 7.59 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10340 -> 3934 s, shuffle 45.71 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 5.16 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 2027 -> 842 s, shuffle 7.59 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -178,9 +178,11 @@ def word_collocations(lines: DataFrame) -> DataFrame:
     """
     found = lines.select(normalized_words("line").alias("w")).where(F.size("w") > 1)
     neighbours = F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second"))
-    pairs = found.select(F.inline(neighbours)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    # Saying that no word is null keeps all uses of the counts alike, so Spark makes them once.
+    side_by_side = found.select(F.inline(neighbours)).where("first IS NOT NULL AND second IS NOT NULL")
+    pairs = side_by_side.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
     starts, ends = (pairs.groupBy(side).agg(F.sum("n").cast("double").alias(f"n_{side}")) for side in ("first", "second"))
-    total = pairs.select(F.sum("n").cast("double")).scalar()
+    total = starts.select(F.sum("n_first")).scalar()
     return pairs.join(starts, "first").join(ends, "second").select(
         "first", "second", "n", (F.col("n") * total / (F.col("n_first") * F.col("n_second"))).alias("lift"))
 
