op4: match the words of texts by the characters they hold

Symptom: op4, the license scan, spent most of its CPU time splitting texts into words, once to look up runs of words and once to count them.
Evidence: The pattern for words named the characters to leave out, and Java matches such sets several times slower; the step that only counts words used 100 CPU seconds over 0.51 GB of documents.
Fix: The pattern now names the characters of words instead, which are the same ones.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 748 -> 262 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7286 -> 1621 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 111 -> 27 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 436 -> 262 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -23,7 +23,8 @@ from textloom.llm.common import let, matches, saved, windows
 from textloom.sources.lines import read_table
 
 #: Words of a lower-cased text: everything but ASCII marks, white space and capitals.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: It names the characters of words, as Java takes several times longer to match those outside a set.
+WORD = "[0-9a-z\u0080-\U0010FFFF]+"
 #: Phrases that name a license by themselves, and notices that count from half their length on.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 NOTICES = {
