op4: hash runs of words without copying them

Symptom: Most of the CPU time left in op4, the license scan, went into hashing the runs of two and four words of every text.
Evidence: Each run was copied into an array of its own before it was hashed; the step that looks up the runs used 157 CPU seconds over 0.51 GB of documents.
Fix: The words of a run are now hashed where they are, which gives the same values; the benchmark decontamination and the quality rules use the same helper.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 748 -> 262 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7286 -> 1621 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 111 -> 27 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 436 -> 262 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -41,5 +41,5 @@ def word_count(text: Column) -> Column:
 def windows(words: Column, size: int) -> Column:
     """Hashes of all runs of ``size`` consecutive words, by position; empty for shorter texts."""
     return F.when(F.size(words) >= size, F.transform(
-        F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
+        F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(size)]))
     ).otherwise(F.array().cast("array<bigint>"))
