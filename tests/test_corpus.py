@@ -120,6 +120,27 @@ def test_distinct_estimates_on_small_and_empty_input(spark):
     assert (none.distinct_tokens, none.distinct_words) == (0.0, 0.0)
 
 
+def fixed_plan(spark, made):
+    """The plan of ``made()`` as text, with repeated parts shown once."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return made()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_file_keywords_read_the_counts_once(spark):
+    table = line_table(spark, {"a": ["oak oak", None, ""], "b": ["1", "OAK elm"], "c": [None]})
+    table = table.unionByName(line_table(spark, {"x": ["fir"]}).withColumn("file_name", F.lit(None).cast("string")))
+    plan = fixed_plan(spark, lambda: corpus.file_keywords(table))
+    assert plan.count("Generate explode") == 1 and "Join" not in plan and "ReusedExchange" not in plan
+    # Lines without a file name make no file of their own, but their words are ranked.
+    assert {tuple(r) for r in corpus.file_keywords(table).collect()} == {
+        ("a", 1, "oak", 2, 2, 0.81093), ("b", 1, "elm", 1, 1, 1.098612), ("b", 2, "oak", 1, 2, 0.405465), (None, 1, "fir", 1, 1, 1.098612)}
+    assert corpus.file_keywords(table.where("false")).count() == 0
+
+
 def test_file_keywords_leave_out_words_of_all_files(spark):
     table = line_table(spark, {"a": ["oak elm oak the", "ash"], "b": ["the fir"], "c": ["the elm"], "d": ["The 1"]})
     found = corpus.file_keywords(table, k=2).orderBy("file_name", "rank")
@@ -134,16 +155,6 @@ def test_collocations_stay_within_lines(spark):
         ("la", "la"): (2, 2 * 4 / (3 * 3)), ("le", "la"): (1, 4 / 3), ("la", "le"): (1, 4 / 3)}
 
 
-def fixed_plan(spark, made):
-    """The plan of ``made()`` as text, with repeated parts shown once."""
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    try:
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        return made()._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
-
-
 def test_collocations_count_the_pairs_once(spark):
     table = line_table(spark, {"a": ["la le la", None, "", "la"], "b": ["1 la 2", "LE-la"]})
     assert fixed_plan(spark, lambda: corpus.word_collocations(table)).count("Generate inline") == 1

@@ -160,11 +160,10 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     ``score`` is ``n * ln(number of files / files with the word)``, rounded
     to 6 decimals; words with score 0 are left out and ties go by the word.
     """
-    per_file = word_count_per_file(lines)
-    # Counting by a condition on n keeps both uses of the counts alike, so Spark makes them once.
-    spread = per_file.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("files"))
+    # A window leaves the counts with their words; counting files apart would read all of them once more.
+    per_file = word_count_per_file(lines).withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("word")))
     total = lines.select(F.count_distinct("file_name")).scalar()
-    scored = per_file.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(total / F.col("files")), 6))
+    scored = per_file.withColumn("score", F.round(F.col("n") * F.log(total / F.col("files")), 6))
     order = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
     return (scored.where("score > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("file_name", "rank", "word", "n", "files", "score"))
